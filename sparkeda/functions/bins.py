@@ -32,7 +32,7 @@ def edge(i: Column, first: Column, last: Column, k: Column | int) -> Column:
 def bin_index(x: Column, first: Column, last: Column, k: Column | int) -> Column:
     """Bin of x in 0..k-1, or NULL when x is NULL or outside [first, last]."""
     k = F.lit(k) if isinstance(k, int) else k
-    guess = F.floor((x - first) / (last - first) * k.cast("double")).cast("int")
+    guess = F.floor(F.try_divide(x - first, last - first) * k.cast("double")).cast("int")
     i0 = F.least(guess, (k - 1).cast("int"))
     down = F.when(x < edge(i0, first, last, k), i0 - 1).otherwise(i0)
     up = F.when(

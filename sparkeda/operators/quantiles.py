@@ -56,12 +56,15 @@ def quantiles_by(
     *,
     max_exact: int = DEFAULT_MAX_EXACT,
     accuracy: int = DEFAULT_ACCURACY,
+    extra: Sequence = (),
 ) -> DataFrame:
     """Exact quantiles of ``value`` (NULLs skipped) per group of ``by``.
 
     Returns one row per group with at least one value (one row in total when
     ``by`` is empty, NULL quantiles if there are no values) and one double
-    column per name in ``names``.
+    column per name in ``names``.  ``extra`` are more aggregate columns over
+    the value, written against ``F.col("_x")``; on the common path they are
+    computed in the same pass as the quantiles.
     """
     by = list(by)
     base = df.select(*[F.col(b) for b in by], col(value).cast("double").alias("_x")).where(
@@ -69,9 +72,14 @@ def quantiles_by(
     )
     largest = base.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_exact:
-        agg = base.groupBy(*by).agg(F.percentile("_x", list(probs)).alias("_q"))
-        return agg.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return _bracketed(base, by, list(probs), list(names), max_exact, accuracy)
+        agg = base.groupBy(*by).agg(F.percentile("_x", list(probs)).alias("_q"), *extra)
+        extra_names = [c for c in agg.columns if c not in by and c != "_q"]
+        return agg.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], *extra_names)
+    out = _bracketed(base, by, list(probs), list(names), max_exact, accuracy)
+    if extra:
+        more = base.groupBy(*by).agg(*extra)
+        out = _join_groups(more, out, by, "left") if by else more.crossJoin(out)
+    return out
 
 
 def median_by(df: DataFrame, value: ColumnLike, name: str, by: Sequence[str] = (), **kw) -> DataFrame:
