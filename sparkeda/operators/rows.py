@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import ColumnLike, clean
+from sparkeda.functions.expr import ColumnLike, clean, is_float_type
 from sparkeda.operators.quantiles import _join_groups
 from sparkeda.operators.ranking import positions
 
@@ -62,24 +62,42 @@ def filter_rows(df: DataFrame, predicate: ColumnLike) -> DataFrame:
     return df.filter(predicate if isinstance(predicate, Column) else F.expr(predicate))
 
 
-def any_negative(df: DataFrame, cols: Sequence[str]) -> Column:
-    """True when at least one listed column is < 0 (NULL and NaN are not)."""
-    preds = [F.coalesce(clean(df, c) < 0, F.lit(False)) for c in cols]
-    out = preds[0]
-    for p in preds[1:]:
-        out = out | p
-    return out
+def _not_nan(df: DataFrame, name: str) -> Column | None:
+    """``NOT isnan(c)`` for float columns, where Spark orders NaN above every
+    number (so ``NaN > 0`` and ``NaN >= 0`` hold); None for other types."""
+    return ~F.isnan(F.col(name)) if is_float_type(df.schema[name].dataType) else None
 
 
-def all_non_negative(df: DataFrame, cols: Sequence[str]) -> Column:
-    """True when every listed column is non-null, not NaN and >= 0."""
-    preds = [F.coalesce(clean(df, c) >= 0, F.lit(False)) for c in cols]
+def _all(preds: Sequence[Column]) -> Column:
     out = preds[0]
     for p in preds[1:]:
         out = out & p
     return out
 
 
+def any_negative(df: DataFrame, cols: Sequence[str]) -> Column:
+    """At least one listed column is < 0.  NULL and NaN are not negative
+    (``NaN < 0`` is false), so the plain comparisons are used as they are and
+    reach the Parquet scan as pushed filters.  NULL when undecided, which
+    filters and counts treat as false."""
+    out = F.col(cols[0]) < 0
+    for c in cols[1:]:
+        out = out | (F.col(c) < 0)
+    return out
+
+
+def all_non_negative(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Every listed column is present, not NaN and >= 0 (NULL or false
+    otherwise; wrap in ``coalesce(..., false)`` before negating)."""
+    preds = []
+    for c in cols:
+        preds.append(F.col(c) >= 0)
+        guard = _not_nan(df, c)
+        if guard is not None:
+            preds.append(guard)
+    return _all(preds)
+
+
 def negative_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(any_negative(df, cols))
 
@@ -97,9 +115,13 @@ def overdraft_predicate(
     amount: str = "amount",
     balance: str = "oldbalanceOrg",
 ) -> Column:
-    """Type exactly one of ``types`` and ``amount > balance > 0``."""
-    a, b = clean(df, amount), clean(df, balance)
-    return F.coalesce(F.col(type_col).isin(*types) & (a > b) & (b > 0), F.lit(False))
+    """Type exactly one of ``types`` and ``amount > balance > 0``; NULL or
+    NaN operands fail.  The type test and ``balance > 0`` push down to the
+    scan."""
+    a, b = F.col(amount), F.col(balance)
+    preds = [F.col(type_col).isin(*types), b > 0, a > b]
+    preds += [g for g in (_not_nan(df, amount), _not_nan(df, balance)) if g is not None]
+    return _all(preds)
 
 
 def overdraft_rows(df: DataFrame, **kw) -> DataFrame:

@@ -44,7 +44,7 @@ def _t(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_rules(df: DataFrame) -> dict:
     """The audit's named row rules."""
     return {
-        "negative_amount": F.coalesce(clean(df, "amount") < 0, F.lit(False)),
+        "negative_amount": F.col("amount") < 0,
         "negative_balance": rows.any_negative(df, BALANCES),
         "overdraft": rows.overdraft_predicate(df),
     }
