@@ -36,8 +36,10 @@ _WHOLE = {"step": "bigint", "isFraud": "tinyint", "isFlaggedFraud": "tinyint"}
 
 # One CSV field after the start of the line or a comma: either a quoted
 # field (quotes doubled inside), possibly padded with spaces, or a run of
-# characters other than commas.
-_FIELD = r'(?:^|,)( *"(?:[^"]|"")*" *|[^,]*)'
+# characters other than commas.  Possessive quantifiers match whole runs of
+# ordinary characters at once, so a field thousands of characters long does
+# not deepen the regex engine's recursion.
+_FIELD = r'(?:^|,)( *+"(?:[^"]++|"")*+" *+|[^,]*+)'
 
 
 def _unquote(f: Column) -> Column:

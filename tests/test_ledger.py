@@ -70,7 +70,7 @@ def test_made_up_lines(spark):
     assert got[10]["nameOrig"] == 'C1, "quoted" sender'
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_whole_table_matches_python(spark, data_root, scale):
     df = spark.read.parquet(f"{data_root}/{scale}/ledger_lines.parquet")
     got = {(r["file_name"], r["line_no"]): r for r in classify_lines(df).collect()}
