@@ -73,10 +73,13 @@ def describe(df: DataFrame, cols: Sequence[str], decimals: int = 2, name: str =
     )
 
 
-def numeric_profile(df: DataFrame, cols: Sequence[str], decimals: int = 2, shape_decimals: int = 4) -> DataFrame:
+def numeric_profile(
+    df: DataFrame, cols: Sequence[str], decimals: int = 2, shape_decimals: int = 4, stats: DataFrame | None = None
+) -> DataFrame:
     """Describe plus coefficient of variation, skew and excess kurtosis,
-    the last three computed from unrounded values."""
-    st = _with_all_columns(column_stats(df, cols), df, cols)
+    the last three computed from unrounded values.  ``stats``: a stored
+    :func:`column_stats` result to reuse instead of recomputing."""
+    st = _with_all_columns(stats if stats is not None else column_stats(df, cols), df, cols)
     cv = F.try_divide(F.col("std"), F.col("mean"))
     return st.select(
         "column",
@@ -113,10 +116,15 @@ def distribution_flags(
     cv_limit: float = 1.0,
     skew_limit: float = 1.0,
     tail_limit: float = 3.0,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Mean-median gap, variation, skew and heavy-tail flags per column; a
-    zero mean gives gap 0 and cv 0, a NULL statistic gives a false flag."""
-    st = _with_all_columns(column_stats(df, cols, [0.5], ["median"]), df, cols)
+    zero mean gives gap 0 and cv 0, a NULL statistic gives a false flag.
+    ``stats``: a stored :func:`column_stats` result (its ``q50`` is the median)."""
+    if stats is not None:
+        st = _with_all_columns(stats.withColumnRenamed("q50", "median"), df, cols)
+    else:
+        st = _with_all_columns(column_stats(df, cols, [0.5], ["median"]), df, cols)
     mean = F.col("mean")
     gap = F.when(mean == 0, F.lit(0.0)).otherwise(F.abs(mean - F.col("median")) / F.abs(mean))
     cv = F.when(mean == 0, F.lit(0.0)).otherwise(F.col("std") / mean)

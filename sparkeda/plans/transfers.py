@@ -384,10 +384,13 @@ def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
     cleaned(df).write.mode("overwrite").parquet(f"{out_dir}/clean")
     clean_df = tables.mark_categorical(spark.read.parquet(f"{out_dir}/clean"), "type")
     long_money = num.numeric_long(clean_df, MONEY_COLUMNS)
+    # Moments and quartiles of the clean table, computed once for both reports.
+    num.column_stats(clean_df, TRANSFER_NUMERIC).write.mode("overwrite").parquet(f"{out_dir}/column_stats")
+    stats = spark.read.parquet(f"{out_dir}/column_stats")
     write_reports(
         {
-            "numeric_profile": num.numeric_profile(clean_df, TRANSFER_NUMERIC),
-            "distribution_flags": num.distribution_flags(clean_df, TRANSFER_NUMERIC),
+            "numeric_profile": num.numeric_profile(clean_df, TRANSFER_NUMERIC, stats=stats),
+            "distribution_flags": num.distribution_flags(clean_df, TRANSFER_NUMERIC, stats=stats),
             "categorical_profile": cat.categorical_profile(clean_df, TRANSFER_TEXT),
             "class_balance": cat.class_balance(clean_df, "isFraud"),
             "money_histograms": histogram(long_money, 50, by=["column"]),
