@@ -25,7 +25,7 @@ from sparkeda.operators.distributions import (
     kde,
 )
 from sparkeda.operators.grouped import group_stats
-from sparkeda.operators.quantiles import approx_quantiles_by
+from sparkeda.operators.quantiles import approx_quantiles_by, quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.sources import tables
 from sparkeda.sources.tables import MONEY_COLUMNS, TRANSFER_NUMERIC, TRANSFER_TEXT
@@ -53,7 +53,7 @@ def audit_rules(df: DataFrame) -> dict:
 def cleaned(df: DataFrame) -> DataFrame:
     """Exact duplicates dropped, then rows with a missing, NaN or negative
     amount or balance dropped; overdrafts are kept and values unchanged."""
-    deduped = drop_duplicates(df, key=KEY)
+    deduped = drop_duplicates(df)
     return tables.mark_categorical(rows.keep_non_negative(deduped, MONEY_COLUMNS), "type")
 
 
@@ -403,3 +403,63 @@ def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
 
 def transfer_audit(spark, data_dir):
     return run_transfer_audit(_t(spark, data_dir), run_dir(spark, "transfer_audit"))
+
+
+# -- further audit views ---------------------------------------------------
+
+
+def fraud_rate_by_amount_decile(spark, data_dir):
+    """Fraud rate within each amount decile.  Cut points are the exact 10%,
+    20%, ... 90% quantiles of the non-missing amounts; a decile holds the
+    amounts above the previous cut point and up to its own (the first decile
+    starts at the minimum), as right-closed quantile bins do."""
+    df = _t(spark, data_dir)
+    x = clean_double(df, "amount")
+    probs = [i / 10 for i in range(1, 10)]
+    names = [f"c{i}" for i in range(1, 10)]
+    cuts = quantiles_by(df, x, probs, names)
+    decile = sum((F.when(x > F.col(n), 1).otherwise(0) for n in names), F.lit(1))
+    tagged = df.where(x.isNotNull()).crossJoin(F.broadcast(cuts)).select(
+        decile.cast("int").alias("decile"), x.alias("amount"), "isFraud"
+    )
+    out = tagged.groupBy("decile").agg(
+        F.min("amount").alias("lo"),
+        F.max("amount").alias("hi"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("isFraud").cast("bigint").alias("frauds"),
+    )
+    return out.withColumn("fraud_rate", F.col("frauds") * 100.0 / F.col("rows"))
+
+
+def type_spelling_variants(spark, data_dir):
+    """Stored type values that differ from their canonical spelling (upper
+    case, no surrounding spaces), with the canonical form and row count;
+    the rows a strict type filter would miss."""
+    df = _t(spark, data_dir).where(F.col("type").isNotNull())
+    canonical = F.upper(F.trim(F.col("type")))
+    counts = df.groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("type") != canonical).select(
+        canonical.alias("canonical"), F.col("type").alias("value"), "rows"
+    )
+
+
+def recipient_concentration(spark, data_dir, min_share: float = 1.0):
+    """Recipients receiving at least ``min_share`` percent of all rows, with
+    their share of rows and of the total amount.  At most 100 / min_share
+    recipients can qualify, so the result is small by construction; counts
+    are combined per recipient before the shuffle, so a hot recipient does
+    not load one task."""
+    df = _t(spark, data_dir)
+    x = clean_double(df, "amount")
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"), F.sum(x).alias("_amount"))
+    per = df.where(F.col("nameDest").isNotNull()).groupBy("nameDest").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(x).alias("amount")
+    )
+    j = per.crossJoin(F.broadcast(totals))
+    share = F.col("rows") * 100.0 / F.col("_rows")
+    return j.where(share >= min_share).select(
+        "nameDest",
+        "rows",
+        share.alias("row_share"),
+        (F.col("amount") * 100.0 / F.col("_amount")).alias("amount_share"),
+    )
