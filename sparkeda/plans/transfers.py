@@ -463,3 +463,47 @@ def recipient_concentration(spark, data_dir, min_share: float = 1.0):
         share.alias("row_share"),
         (F.col("amount") * 100.0 / F.col("_amount")).alias("amount_share"),
     )
+
+
+def sender_balance_chain(spark, data_dir, tol: float = 1.0):
+    """Breaks in each sender's running balance: for every pair of consecutive
+    transfers of one sender in (step, txn_id) order, the pairs whose old
+    balance differs from the previous transfer's new balance by more than
+    ``tol``.  Copies of a transaction count once; pairs with a missing
+    balance on either side are left out.
+
+    Consecutive pairs come from gap-free positions over the global sort by
+    (sender, step, txn_id) and a join of each position with the one before,
+    so a sender with a large share of all rows is spread over many tasks
+    rather than held in one window partition."""
+    df = drop_duplicates(_t(spark, data_dir), key=KEY)
+    slim = df.select(
+        "nameOrig",
+        "step",
+        "txn_id",
+        clean(df, "oldbalanceOrg").alias("oldbalanceOrg"),
+        clean(df, "newbalanceOrig").alias("newbalanceOrig"),
+    )
+    order = [F.col("nameOrig").asc_nulls_first(), F.col("step").asc_nulls_first(), F.col("txn_id").asc_nulls_first()]
+    ranked = positions(slim, order, name="_pos")
+    prev = ranked.select(
+        (F.col("_pos") + 1).alias("_next"),
+        F.col("nameOrig").alias("_prev_name"),
+        F.col("txn_id").alias("prev_txn_id"),
+        F.col("step").alias("prev_step"),
+        F.col("newbalanceOrig").alias("prev_newbalanceOrig"),
+    )
+    pairs = ranked.join(
+        prev, (ranked["_pos"] == prev["_next"]) & ranked["nameOrig"].eqNullSafe(prev["_prev_name"])
+    )
+    gap = F.col("oldbalanceOrg") - F.col("prev_newbalanceOrig")
+    return pairs.where(F.abs(gap) > tol).select(
+        "nameOrig",
+        "txn_id",
+        "step",
+        "prev_txn_id",
+        "prev_step",
+        "prev_newbalanceOrig",
+        "oldbalanceOrg",
+        gap.alias("gap"),
+    )

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sparkeda.plans import measurements, passengers, transfers
 from sparkeda.sources.workspace import checkpoint_root
@@ -161,3 +162,42 @@ def test_study_and_audit_write_their_reports(spark, data_root):
     assert {"quality_summary", "clean", "violations_overdraft", "numeric_profile", "categorical_profile", "money_histograms"} <= audit_parts
     study_parts = set(os.listdir(f"{root}/measurement_study/{study[-1]}"))
     assert {"describe", "box_by_species", "corr_by_species", "pair_grid", "kde_by_species", "scatter_sample"} <= study_parts
+
+
+def test_sender_balance_chain_small_rows(spark, tmp_path):
+    # Made-up transfers: a hot sender with many rows, a tie on step, a copied
+    # row, a NaN balance, a gap inside the tolerance and a one-transfer sender.
+    rng = np.random.default_rng(7)
+    recs = [
+        (1, 1, "A", 100.0, 50.0), (2, 2, "A", 50.0, 20.0), (3, 2, "A", 25.0, 0.0), (3, 2, "A", 25.0, 0.0),
+        (4, 5, "B", 10.0, 5.0),
+        (5, 1, "C", 9.0, float("nan")), (6, 2, "C", 8.0, 7.0), (7, 3, "C", 7.5, 1.0),
+    ]
+    bal = 1000.0
+    for i in range(60):
+        old = bal if rng.random() < 0.7 else bal + float(rng.integers(2, 50))
+        bal = max(old - float(rng.integers(0, 30)), 0.0)
+        recs.append((100 + i, int(rng.integers(0, 20)), "H", old, bal))
+    pdf = pd.DataFrame(recs, columns=["txn_id", "step", "nameOrig", "oldbalanceOrg", "newbalanceOrig"])
+    (
+        spark.createDataFrame(pdf)
+        .withColumn("type", F.lit("PAYMENT"))
+        .withColumn("amount", F.lit(1.0))
+        .write.parquet(str(tmp_path / "transfers.parquet"))
+    )
+
+    want = []
+    uniq = pdf.drop_duplicates("txn_id").sort_values(["nameOrig", "step", "txn_id"])
+    for _, g in uniq.groupby("nameOrig"):
+        rows_ = list(g.itertuples(index=False))
+        for prev, cur in zip(rows_, rows_[1:]):
+            gap = cur.oldbalanceOrg - prev.newbalanceOrig
+            if not math.isnan(gap) and abs(gap) > 1.0:
+                want.append((cur.nameOrig, cur.txn_id, prev.txn_id, gap))
+    got = [
+        (r["nameOrig"], r["txn_id"], r["prev_txn_id"], r["gap"])
+        for r in transfers.sender_balance_chain(spark, str(tmp_path)).collect()
+    ]
+    assert sorted(got) == sorted(want)
+    assert ("A", 3, 2, 5.0) in got
+    assert not [g for g in got if g[0] in ("B", "C")]
