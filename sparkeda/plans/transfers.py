@@ -507,3 +507,27 @@ def sender_balance_chain(spark, data_dir, tol: float = 1.0):
         "oldbalanceOrg",
         gap.alias("gap"),
     )
+
+
+_DAY_MICROS = 86_400 * 1_000_000
+
+
+def late_arrival_report(spark, data_dir):
+    """How late records land: per transaction type and whole number of days
+    between a record's landing time and the first landing of its simulated
+    hour, the number of distinct records and of deliveries (copies included).
+    Records without a step have no hour and are counted under a null lateness.
+
+    The first landing per hour is a partial aggregate; joining it back is
+    left to adaptive execution, which broadcasts it once measured small and
+    splits a hot hour otherwise.  Distinct records are counted by Spark's
+    two-level distinct aggregate, which shuffles on the record id first."""
+    df = _t(spark, data_dir)
+    first = df.groupBy("step").agg(F.min("loaded_at").alias("_first"))
+    late = F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("_first"))
+    days = F.floor(late / F.lit(_DAY_MICROS)).cast("long")
+    return (
+        df.join(first, "step", "left")
+        .groupBy("type", days.alias("days_late"))
+        .agg(F.countDistinct("txn_id").alias("records"), F.count(F.lit(1)).alias("deliveries"))
+    )
