@@ -219,14 +219,18 @@ def pair_grid(df: DataFrame, cols: Sequence[str], by: str, bins: int = 20) -> Da
     st = df.agg(*[a for c in cols for a in (F.min(xs[c]).alias(f"{c}__lo"), F.max(xs[c]).alias(f"{c}__hi"))])
     j = df.crossJoin(F.broadcast(st))
     bin_of = {}
-    for c in cols:
+    for i, c in enumerate(cols):
         lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")
-        bin_of[c] = F.when(lo == hi, F.when(xs[c].isNotNull(), F.lit(0))).otherwise(bin_index(xs[c], lo, hi, bins))
+        bin_of[f"_b{i}"] = F.when(lo == hi, F.when(xs[c].isNotNull(), F.lit(0))).otherwise(bin_index(xs[c], lo, hi, bins))
+    # Each variable's bin is computed once per row, before the pairs refer to
+    # it, so the generated code stays small however many pairs there are.
+    binned = j.select(F.col(by), *[v.alias(k) for k, v in bin_of.items()])
     pairs = [
-        F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), bin_of[a].alias("bin_a"), bin_of[b].alias("bin_b"))
+        F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"_b{i}").alias("bin_a"), F.col(f"_b{k}").alias("bin_b"))
         for i, a in enumerate(cols)
-        for b in cols[i + 1:]
+        for k, b in enumerate(cols)
+        if k > i
     ]
-    cells = j.select(F.col(by), F.inline(F.array(*pairs))).where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
+    cells = binned.select(F.col(by), F.inline(F.array(*pairs))).where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
     out = cells.groupBy("var_a", "var_b", by, "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("count"))
     return out.select("var_a", "var_b", by, F.col("bin_a").cast("int"), F.col("bin_b").cast("int"), "count")
