@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expr import as_text, long_form, rint_round
 from sparkeda.operators.ranking import positions
+from sparkeda.sources.workspace import ensure_checkpoint_dir
 
 
 def frequencies(df: DataFrame, cols: Sequence[str], name: str = "variable") -> DataFrame:
@@ -146,7 +147,11 @@ def categorical_profile(
     flag when the column has at most ``id_threshold`` distinct values;
     otherwise the ``top`` values with their share of all rows and the
     coverage of the top list."""
-    freq = frequencies(df, cols, "column")
+    # The frequency table feeds the distinct counts and every column's part;
+    # it is stored once in the shared checkpoint folder instead of being
+    # recounted from the source for each of them.
+    ensure_checkpoint_dir(df.sparkSession)
+    freq = frequencies(df, cols, "column").checkpoint(eager=True)
     distinct = freq.groupBy("column").agg(F.count(F.lit(1)).alias("distinct"))
     sizes = {r["column"]: r["distinct"] for r in distinct.collect()}  # one row per listed column
     tot = _totals(df, cols, "column")
