@@ -25,6 +25,17 @@ def col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``one_row`` appended to every row.
+
+    ``one_row`` is a global aggregate (no grouping keys), so it holds exactly
+    one row whatever the data size.  That row is broadcast to every task and
+    appended without a shuffle; no product of two tables is ever formed.
+    Used as ``df.transform(with_one_row, totals)``.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def is_float_type(dt: T.DataType) -> bool:
     return isinstance(dt, (T.FloatType, T.DoubleType))
 

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import as_text, long_form, rint_round
+from sparkeda.functions.expr import as_text, long_form, rint_round, with_one_row
 from sparkeda.operators.ranking import positions
 from sparkeda.sources.workspace import ensure_checkpoint_dir
 
@@ -109,7 +109,7 @@ def class_balance(df: DataFrame, target: str, decimals: int = 4) -> DataFrame:
     """Count and percentage of all rows for each observed class of ``target``."""
     counts = df.groupBy(target).agg(F.count(F.lit(1)).alias("count")).where(F.col(target).isNotNull())
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.crossJoin(rows).select(
+    return counts.transform(with_one_row, rows).select(
         target, "count", rint_round(F.col("count") * 100.0 / F.col("_rows"), decimals).alias("pct")
     )
 
@@ -135,7 +135,7 @@ def top_values(df: DataFrame, cols: Sequence[str], k: int = 10, name: str = "var
     cover = ranked.groupBy(name).agg(F.sum("count").alias("_top"))
     return (
         ranked.join(cover, name)
-        .crossJoin(rows)
+        .transform(with_one_row, rows)
         .select(name, "rank", "value", "count", (F.col("_top") * 100.0 / F.col("_rows")).alias("coverage"))
     )
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import clean, clean_double, is_float_type
+from sparkeda.functions.expr import clean, clean_double, is_float_type, with_one_row
 from sparkeda.functions.moments import corrected_skew
 from sparkeda.operators.quantiles import _join_groups, median_by, quantiles_by
 
@@ -61,7 +61,7 @@ def mode_value(df: DataFrame, col: str) -> DataFrame:
 def impute_mode(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     out = out or col
     mode = mode_value(df, col)
-    return df.crossJoin(F.broadcast(mode)).withColumn(out, F.coalesce(F.col(col), F.col("_mode"))).drop(
+    return df.transform(with_one_row, mode).withColumn(out, F.coalesce(F.col(col), F.col("_mode"))).drop(
         "_mode"
     )
 
@@ -71,7 +71,7 @@ def impute_median(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     out = out or col
     med = median_by(df, clean(df, col), "_median")
     return (
-        df.crossJoin(F.broadcast(med))
+        df.transform(with_one_row, med)
         .withColumn(out, F.coalesce(clean_double(df, col), F.col("_median")))
         .drop("_median")
     )
@@ -143,7 +143,7 @@ def log_transform_skewed(
     exceeds ``threshold``; other columns get the new column filled with NULL,
     so the schema does not depend on the data and nothing is collected."""
     skews = skew_table(df, cols)
-    joined = df.crossJoin(F.broadcast(skews))
+    joined = df.transform(with_one_row, skews)
     out = {}
     for c in cols:
         x = clean_double(df, c)
@@ -163,7 +163,7 @@ def winsorize(df: DataFrame, col: str, k: float = 1.5, out: str | None = None) -
     fence = upper_fence(df, col, k)
     x = clean_double(df, col)
     capped = F.when(x > F.col("_upper"), F.col("_upper")).otherwise(x)
-    return df.crossJoin(F.broadcast(fence)).withColumn(out, capped).drop("_upper")
+    return df.transform(with_one_row, fence).withColumn(out, capped).drop("_upper")
 
 
 def join_group_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:

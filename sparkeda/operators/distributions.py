@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkeda.functions.bins import bin_index, edge, widened_range
-from sparkeda.functions.expr import clean_double, count_where
+from sparkeda.functions.expr import clean_double, count_where, with_one_row
 from sparkeda.operators.quantiles import _join_groups, quantiles_by
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -165,13 +165,13 @@ def binned_kde(long: DataFrame, points: int = 200, resolution: float = 20.0, val
         (F.col("_n") >= 2) & (F.col("_h") > 0)
     )
     st = st.withColumn("_d", F.col("_h") / resolution)
-    rows = long.where(x.isNotNull()).crossJoin(F.broadcast(st))
+    rows = long.where(x.isNotNull()).transform(with_one_row, st)
     pos = (x - F.col("_g0")) / F.col("_d")
     j = F.floor(pos).cast("long")
     frac = pos - j
     spread = F.array(F.struct(j.alias("j"), (1.0 - frac).alias("w")), F.struct((j + 1).alias("j"), frac.alias("w")))
     weights = rows.select(F.inline(spread)).groupBy("j").agg(F.sum("w").alias("w"))
-    binned = weights.where(F.col("w") > 0).crossJoin(F.broadcast(st)).withColumn("_v", F.col("_g0") + F.col("j") * F.col("_d"))
+    binned = weights.where(F.col("w") > 0).transform(with_one_row, st).withColumn("_v", F.col("_g0") + F.col("j") * F.col("_d"))
     k = points - 1
     binned = binned.withColumn("_step", (F.col("_g1") - F.col("_g0")) / k)
     reach = _KERNEL_REACH * F.col("_h")
@@ -217,7 +217,7 @@ def pair_grid(df: DataFrame, cols: Sequence[str], by: str, bins: int = 20) -> Da
     0 for a constant variable); only non-empty cells appear."""
     xs = {c: clean_double(df, c) for c in cols}
     st = df.agg(*[a for c in cols for a in (F.min(xs[c]).alias(f"{c}__lo"), F.max(xs[c]).alias(f"{c}__hi"))])
-    j = df.crossJoin(F.broadcast(st))
+    j = df.transform(with_one_row, st)
     bin_of = {}
     for i, c in enumerate(cols):
         lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import clean_double, count_where, long_form, rint_round
+from sparkeda.functions.expr import clean_double, count_where, long_form, rint_round, with_one_row
 from sparkeda.functions.moments import kurtosis_from, moment_aggs, skew_from
 from sparkeda.operators.clean import safe_log1p
 from sparkeda.operators.quantiles import _join_groups, quantiles_by
@@ -203,7 +203,7 @@ def outlier_rows(df: DataFrame, col: str, k: float = 1.5, side: str = "both") ->
     x = clean_double(df, col)
     lo, hi = x < F.col("lower"), x > F.col("upper")
     cond = {"both": lo | hi, "upper": hi, "lower": lo}[side]
-    return df.crossJoin(F.broadcast(fences)).where(F.coalesce(cond, F.lit(False))).select(*df.columns)
+    return df.transform(with_one_row, fences).where(F.coalesce(cond, F.lit(False))).select(*df.columns)
 
 
 def outlier_report(
@@ -222,7 +222,7 @@ def outlier_report(
         count_where(cond).alias("outliers"), F.max(x).alias("max"),
     )
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.crossJoin(rows).withColumn(
+    return counts.transform(with_one_row, rows).withColumn(
         "pct", rint_round(F.try_divide(F.col("outliers") * 100.0, F.col("_rows")), decimals)
     ).drop("_rows")
 

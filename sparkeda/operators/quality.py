@@ -22,6 +22,7 @@ from sparkeda.functions.expr import (
     is_plain_number,
     long_form,
     rint_round,
+    with_one_row,
 )
 from sparkeda.operators.ranking import small_rank
 
@@ -86,7 +87,7 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     cols = list(cols or df.columns)
     one = df.agg(F.count(F.lit(1)).alias("_rows"), *[count_where(is_missing(df, c)).alias(f"{c}__nulls") for c in cols])
     long = _reshape_one_row(one, cols, {"nulls": "bigint"})
-    return long.crossJoin(one.select(F.col("_rows").alias("rows")))
+    return long.transform(with_one_row, one.select(F.col("_rows").alias("rows")))
 
 
 def null_report(df: DataFrame, only_missing: bool = True, decimals: int = 2) -> DataFrame:
@@ -195,7 +196,7 @@ def quality_summary(
         aggs.append(count_where(clean(df, c) < 0).alias(f"{c}__neg"))
     if mismatch is not None:
         aggs.append(count_where(mismatch).alias("_mismatch"))
-    one = df.agg(*aggs).crossJoin(duplicate_report(df, key).select(F.col("duplicates").alias("_dups")))
+    one = df.agg(*aggs).transform(with_one_row, duplicate_report(df, key).select(F.col("duplicates").alias("_dups")))
     structs = []
     for i, c in enumerate(df.columns):
         structs.append(
@@ -221,7 +222,7 @@ def null_map(df: DataFrame, key: str, buckets: int = 100) -> DataFrame:
     rng = df.agg(F.min(key).cast("double").alias("_lo"), F.max(key).cast("double").alias("_hi"))
     k = F.col(key).cast("double")
     b = F.when(F.col("_lo") == F.col("_hi"), F.lit(0)).otherwise(bin_index(k, F.col("_lo"), F.col("_hi"), buckets))
-    tagged = df.crossJoin(F.broadcast(rng)).withColumn("_b", b)
+    tagged = df.transform(with_one_row, rng).withColumn("_b", b)
     per = tagged.groupBy("_b").agg(
         F.count(F.lit(1)).alias("_rows"),
         *[count_where(is_missing(df, c)).alias(f"{c}__nulls") for c in others],

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import ColumnLike, col, count_where
+from sparkeda.functions.expr import ColumnLike, col, count_where, with_one_row
 from sparkeda.sources.workspace import ensure_checkpoint_dir
 
 DEFAULT_MAX_EXACT = 500_000
@@ -38,7 +38,7 @@ _MAX_ROUNDS = 12
 def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the group columns, NULL matching NULL (a NULL key is a group)."""
     if not by:
-        return left.crossJoin(F.broadcast(right))  # right has exactly one row
+        return left.transform(with_one_row, right)  # right has exactly one row
     renamed = right.select(
         *[F.col(b).alias(f"_k_{b}") for b in by],
         *[F.col(c) for c in right.columns if c not in by],
@@ -78,7 +78,7 @@ def quantiles_by(
     out = _bracketed(base, by, list(probs), list(names), max_exact, accuracy)
     if extra:
         more = base.groupBy(*by).agg(*extra)
-        out = _join_groups(more, out, by, "left") if by else more.crossJoin(out)
+        out = _join_groups(more, out, by, "left") if by else more.transform(with_one_row, out)
     return out
 
 
@@ -162,7 +162,7 @@ def _count_brackets(base: DataFrame, brackets: DataFrame, by: list[str], k: int)
         x, a, b = F.col("_x"), F.col(f"_a{i}"), F.col(f"_b{i}")
         aggs += [count_where(x < a).alias(f"_below{i}"), count_where((x >= a) & (x <= b)).alias(f"_in{i}")]
     counts = joined.groupBy(*by).agg(*aggs)
-    return _join_groups(counts, brackets, by) if by else counts.crossJoin(brackets)
+    return _join_groups(counts, brackets, by) if by else counts.transform(with_one_row, brackets)
 
 
 def _narrow(base: DataFrame, counted: DataFrame, by: list[str], k: int, max_exact: int, accuracy: int) -> DataFrame:
@@ -180,7 +180,7 @@ def _narrow(base: DataFrame, counted: DataFrame, by: list[str], k: int, max_exac
             for i in range(k)
         ]
     )
-    merged = _join_groups(sketches, counted, by) if by else sketches.crossJoin(counted)
+    merged = _join_groups(sketches, counted, by) if by else sketches.transform(with_one_row, counted)
     exprs = {}
     for i in range(k):
         inside = F.col(f"_in{i}").cast("double")
@@ -247,7 +247,7 @@ def _pick(base: DataFrame, counted: DataFrame, by: list[str], k: int, names: lis
     if by:
         both = _join_groups(resolved, picked, by, "left")
     else:
-        both = resolved.crossJoin(picked)
+        both = resolved.transform(with_one_row, picked)
     return both.select(*by, *[F.coalesce(f"_e{i}", f"_p{i}").alias(n) for i, n in enumerate(names)])
 
 

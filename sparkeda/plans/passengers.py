@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import clean_double, count_where, rint_round
+from sparkeda.functions.expr import clean_double, count_where, rint_round, with_one_row
 from sparkeda.operators import numeric as num
 from sparkeda.operators import quality as q
 from sparkeda.operators.categorical import frequencies
@@ -160,10 +160,10 @@ def fare_outliers(df: DataFrame, k: float = 1.5) -> DataFrame:
     qs = quantiles_by(df, clean_double(df, "fare"), [0.25, 0.75], ["q1", "q3"])
     qs = qs.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn("upper", F.col("q3") + k * F.col("iqr"))
     x = clean_double(df, "fare")
-    counts = df.crossJoin(F.broadcast(qs.select("upper"))).agg(
+    counts = df.transform(with_one_row, qs.select("upper")).agg(
         count_where(x > F.col("upper")).alias("outliers"), F.max(x).alias("max"), F.count(F.lit(1)).alias("_rows")
     )
-    return qs.crossJoin(counts).select(
+    return qs.transform(with_one_row, counts).select(
         "q1", "q3", "iqr", "upper", "outliers",
         rint_round(F.try_divide(F.col("outliers") * 100.0, F.col("_rows")), 1).alias("pct"), "max",
     )
@@ -226,7 +226,7 @@ def age_histogram(spark, data_dir):
     df = _p(spark, data_dir)
     long = df.select(clean_double(df, "age").alias("x"))
     stats = median_by(long, "x", "median", extra=[F.avg("_x").alias("mean")])
-    return histogram(long, 30).crossJoin(stats).select("bin", "lo", "hi", "count", "mean", "median")
+    return histogram(long, 30).transform(with_one_row, stats).select("bin", "lo", "hi", "count", "mean", "median")
 
 
 def age_histogram_by_survival(spark, data_dir):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.functions.expr import clean, clean_double
+from sparkeda.functions.expr import clean, clean_double, with_one_row
 from sparkeda.operators import categorical as cat
 from sparkeda.operators import numeric as num
 from sparkeda.operators import quality as q
@@ -128,7 +128,7 @@ def _stage_quality(df: DataFrame, stage: str) -> DataFrame:
         F.count(F.when(q.mismatch_predicate(df), 1)).alias("mismatches"),
     )
     dups = q.duplicate_report(df, key=KEY).select("duplicates")
-    return counts.crossJoin(dups).select(
+    return counts.transform(with_one_row, dups).select(
         F.lit(stage).alias("stage"), "rows", "duplicates", "null_cells", "negative_rows", "mismatches"
     )
 
@@ -326,7 +326,7 @@ def amount_kde(spark, data_dir):
     curve = kde(long, points=200)
     rng = long.agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
     scaled = F.col("density") * F.col("_n") * (F.col("_hi") - F.col("_lo")) / 50.0
-    return curve.crossJoin(rng).select("point", "x", "density", scaled.alias("scaled"))
+    return curve.transform(with_one_row, rng).select("point", "x", "density", scaled.alias("scaled"))
 
 
 def amount_kde_by_fraud(spark, data_dir):
@@ -419,7 +419,7 @@ def fraud_rate_by_amount_decile(spark, data_dir):
     names = [f"c{i}" for i in range(1, 10)]
     cuts = quantiles_by(df, x, probs, names)
     decile = sum((F.when(x > F.col(n), 1).otherwise(0) for n in names), F.lit(1))
-    tagged = df.where(x.isNotNull()).crossJoin(F.broadcast(cuts)).select(
+    tagged = df.where(x.isNotNull()).transform(with_one_row, cuts).select(
         decile.cast("int").alias("decile"), x.alias("amount"), "isFraud"
     )
     out = tagged.groupBy("decile").agg(
@@ -455,7 +455,7 @@ def recipient_concentration(spark, data_dir, min_share: float = 1.0):
     per = df.where(F.col("nameDest").isNotNull()).groupBy("nameDest").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(x).alias("amount")
     )
-    j = per.crossJoin(F.broadcast(totals))
+    j = per.transform(with_one_row, totals)
     share = F.col("rows") * 100.0 / F.col("_rows")
     return j.where(share >= min_share).select(
         "nameDest",
