@@ -35,7 +35,7 @@ from sparkeda.operators.grouped import (
 from sparkeda.operators.quantiles import median_by, quantiles_by
 from sparkeda.sources import tables
 from sparkeda.sources.csv import read_csv, write_csv
-from sparkeda.sources.workspace import run_dir
+from sparkeda.sources.workspace import ensure_checkpoint_dir, run_dir
 
 # Text copies of other columns and the mostly empty deck, dropped in cleaning.
 REDUNDANT = ["deck", "class", "who", "embark_town", "alive"]
@@ -101,7 +101,12 @@ def passenger_cleaning(spark, data_dir):
 
 
 def _clean(spark, data_dir) -> DataFrame:
-    return clean_passengers(_p(spark, data_dir))
+    """The cleaned table, stored once below the shared checkpoint folder.
+    Cleaning chains four whole-table statistics (class medians, mode,
+    median, fence); without storing, every pass a job makes over the clean
+    table would recompute them from the raw rows."""
+    ensure_checkpoint_dir(spark)
+    return clean_passengers(_p(spark, data_dir)).checkpoint(eager=True)
 
 
 def passenger_csv_export(spark, data_dir):
