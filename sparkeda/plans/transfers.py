@@ -7,6 +7,8 @@ that also writes its intermediate reports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -355,6 +357,15 @@ def amount_box_by_type(spark, data_dir):
 # -- the end-to-end audit ----------------------------------------------------
 
 
+def violation_rows(df: DataFrame, rules: dict) -> DataFrame:
+    """Every row breaking a rule, once per rule it breaks, with the rule's
+    name in ``rule``.  One scan serves all rules: the OR of the rules reaches
+    the Parquet reader, and each surviving row is tagged with its rules."""
+    names = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))
+    any_rule = reduce(lambda a, b: a | b, rules.values())  # NULL drops the row, as false does
+    return df.where(any_rule).select("*", F.explode(names).alias("rule"))
+
+
 def write_reports(reports: dict, out_dir: str) -> None:
     for name, frame in reports.items():
         frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
@@ -364,7 +375,8 @@ def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
     """Audit and clean a transfers table, writing every report below
     ``out_dir``, and return the cleaned table read back from storage.
 
-    Order: quality summary of the raw table; violation rows; cleaning
+    Order: quality summary of the raw table; violation rows (one table
+    partitioned by rule, from one scan); cleaning
     (duplicates, then impossible negatives); profiles of the written clean
     table, so they read the stored copy instead of recomputing the cleaning.
     """
@@ -375,12 +387,10 @@ def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
             "quality_summary": q.quality_summary(
                 df, MONEY_COLUMNS, ["oldbalanceOrg", "newbalanceOrig"], q.mismatch_predicate(df), key=KEY
             ),
-            "violations_negative_amount": df.filter(rules["negative_amount"]),
-            "violations_negative_balance": df.filter(rules["negative_balance"]),
-            "violations_overdraft": df.filter(rules["overdraft"]),
         },
         out_dir,
     )
+    violation_rows(df, rules).write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/violations")
     cleaned(df).write.mode("overwrite").parquet(f"{out_dir}/clean")
     clean_df = tables.mark_categorical(spark.read.parquet(f"{out_dir}/clean"), "type")
     long_money = num.numeric_long(clean_df, MONEY_COLUMNS)

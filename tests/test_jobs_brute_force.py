@@ -159,7 +159,24 @@ def test_study_and_audit_write_their_reports(spark, data_root):
     audit = os.listdir(f"{root}/transfer_audit")
     study = os.listdir(f"{root}/measurement_study")
     audit_parts = set(os.listdir(f"{root}/transfer_audit/{audit[-1]}"))
-    assert {"quality_summary", "clean", "violations_overdraft", "numeric_profile", "categorical_profile", "money_histograms"} <= audit_parts
+    assert {"quality_summary", "clean", "violations", "numeric_profile", "categorical_profile", "money_histograms"} <= audit_parts
+    # Each rule's stored violations are exactly the rows its own filter keeps.
+    stored = spark.read.parquet(f"{root}/transfer_audit/{audit[-1]}/violations")
+    got = {r["rule"]: r["count"] for r in stored.groupBy("rule").count().collect()}
+    raw = pd.read_parquet(f"{d}/transfers.parquet")
+    balances = ["oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+    want = {
+        "negative_amount": int((raw["amount"] < 0).sum()),
+        "negative_balance": int((raw[balances] < 0).any(axis=1).sum()),
+        "overdraft": int(
+            (
+                raw["type"].isin(["TRANSFER", "CASH_OUT"])
+                & (raw["oldbalanceOrg"] > 0)
+                & (raw["amount"] > raw["oldbalanceOrg"])
+            ).sum()
+        ),
+    }
+    assert {k: v for k, v in want.items() if v} == got
     study_parts = set(os.listdir(f"{root}/measurement_study/{study[-1]}"))
     assert {"describe", "box_by_species", "corr_by_species", "pair_grid", "kde_by_species", "scatter_sample"} <= study_parts
 
