@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expr import clean, clean_double, is_float_type, with_one_row
 from sparkeda.functions.moments import corrected_skew
-from sparkeda.operators.quantiles import _join_groups, median_by, quantiles_by
+from sparkeda.operators.quantiles import _join_groups, broadcast_if_small, median_by, quantiles_by
 
 
 def drop_duplicates(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def impute_group_median(
     stays NULL.  A row whose group key is NULL keeps its own value."""
     out = out or col
     med_name = median_name or "_median"
-    med = median_by(df.where(F.col(by).isNotNull()), clean(df, col), med_name, by=[by])
+    med = broadcast_if_small(median_by(df.where(F.col(by).isNotNull()), clean(df, col), med_name, by=[by]))
     joined = df.join(med, on=by, how="left")
     filled = F.coalesce(clean_double(df, col), F.col(med_name))
     res = joined.withColumn(out, filled)

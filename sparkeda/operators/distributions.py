@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.bins import bin_index, edge, widened_range
 from sparkeda.functions.expr import clean_double, count_where, with_one_row
-from sparkeda.operators.quantiles import _join_groups, quantiles_by
+from sparkeda.operators.quantiles import _join_groups, broadcast_if_small, quantiles_by
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 # Beyond 40 bandwidths exp(-z^2/2) underflows to exactly 0.0 in doubles, so
@@ -45,6 +45,8 @@ def _bin_counts(
     ``edge_keys + [_first, _last, _k]``; ``groups`` lists the ``by`` groups
     to report (with their ``edge_keys``)."""
     by, edge_keys = list(by), list(edge_keys)
+    if edge_keys:
+        edges = broadcast_if_small(edges)
     tagged = _join_groups(long.where(F.col(value).isNotNull()), edges, edge_keys)
     tagged = tagged.withColumn("bin", bin_index(F.col(value), F.col("_first"), F.col("_last"), F.col("_k")))
     counts = tagged.where(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
@@ -133,7 +135,7 @@ def kde(
         params = _join_groups(bw, g, grid_by)
     k = points - 1
     params = params.select(*by, "_n", "_h", "_g0", "_g1").withColumn("_step", (F.col("_g1") - F.col("_g0")) / k)
-    rows = _join_groups(long.where(x.isNotNull()).select(*by, x.alias("_v")), params, by)
+    rows = _join_groups(long.where(x.isNotNull()).select(*by, x.alias("_v")), broadcast_if_small(params) if by else params, by)
     reach = _KERNEL_REACH * F.col("_h")
     lo_i = F.greatest(F.lit(0), F.ceil((F.col("_v") - reach - F.col("_g0")) / F.col("_step")).cast("int"))
     hi_i = F.least(F.lit(k), F.floor((F.col("_v") + reach - F.col("_g0")) / F.col("_step")).cast("int"))
@@ -197,6 +199,8 @@ def box_stats(long: DataFrame, by: Sequence[str], k: float = 1.5, value: str = "
     )
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumns({"lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
+    if by:
+        q = broadcast_if_small(q)
     j = _join_groups(long.where(F.col(value).isNotNull()), q.select(*by, "lower", "upper"), by)
     x = F.col(value)
     w = j.groupBy(*by).agg(

@@ -47,6 +47,25 @@ def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_k_{b}" for b in by])
 
 
+# Per-group statistics up to this many rows are broadcast to the rows they
+# summarize; a few MB for the narrow tables joined back here.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(stats: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False) -> DataFrame:
+    """A per-group statistics table, ready to be joined back to the rows it
+    summarizes.  The table is stored in the shared checkpoint folder (unless
+    ``stored`` says it already is) and its rows are counted.  Up to
+    ``max_rows`` rows it is marked for broadcast, so the rows are neither
+    shuffled nor gathered by group key, however few the groups are and
+    however large one of them is.  A larger table is returned as stored, for
+    a shuffle join over that many keys."""
+    if not stored:
+        ensure_checkpoint_dir(stats.sparkSession)
+        stats = stats.checkpoint(eager=True)
+    return F.broadcast(stats) if stats.count() <= max_rows else stats
+
+
 def quantiles_by(
     df: DataFrame,
     value: ColumnLike,
@@ -119,7 +138,8 @@ def _bracketed(
 
     previous = None
     for _ in range(_MAX_ROUNDS):
-        counted = _count_brackets(base, brackets, by, k)
+        # Stored: the check below and the next narrowing or pick both read it.
+        counted = _count_brackets(base, brackets, by, k).checkpoint(eager=True)
         ok = [
             (F.col(f"_below{i}") <= F.floor(f"_pos{i}"))
             & (F.col(f"_below{i}") + F.col(f"_in{i}") >= F.ceil(f"_pos{i}") + 1)
@@ -156,7 +176,7 @@ def _bracketed(
 
 
 def _count_brackets(base: DataFrame, brackets: DataFrame, by: list[str], k: int) -> DataFrame:
-    joined = _join_groups(base, brackets, by)
+    joined = _join_groups(base, broadcast_if_small(brackets, stored=True), by)
     aggs = []
     for i in range(k):
         x, a, b = F.col("_x"), F.col(f"_a{i}"), F.col(f"_b{i}")
@@ -169,7 +189,7 @@ def _narrow(base: DataFrame, counted: DataFrame, by: list[str], k: int, max_exac
     """Shrink ranges holding more than ``max_exact`` values using a sketch of
     only the values inside each range."""
     grid = [j / _GRID for j in range(_GRID + 1)]
-    joined = _join_groups(base, counted, by)
+    joined = _join_groups(base, broadcast_if_small(counted, stored=True), by)
     sketches = joined.groupBy(*by).agg(
         *[
             F.percentile_approx(
@@ -198,7 +218,7 @@ def _narrow(base: DataFrame, counted: DataFrame, by: list[str], k: int, max_exac
 
 def _pick(base: DataFrame, counted: DataFrame, by: list[str], k: int, names: list[str]) -> DataFrame:
     """Sort only the values inside each verified range and interpolate."""
-    joined = _join_groups(base, counted, by)
+    joined = _join_groups(base, broadcast_if_small(counted, stored=True), by)
     entries = F.array(
         *[
             F.when(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkeda.functions.expr import ColumnLike, clean, is_float_type
-from sparkeda.operators.quantiles import _join_groups
+from sparkeda.operators.quantiles import _join_groups, broadcast_if_small
 from sparkeda.operators.ranking import positions
 
 
@@ -203,7 +203,7 @@ def sample_per_group(df: DataFrame, by: Sequence[str], per_group: int, seed: int
     about ``per_group`` rows."""
     by = list(by)
     u = _row_hash_uniform(df, seed)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = broadcast_if_small(df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size")))
     k = per_group
     cut = F.least(F.lit(1.0), (F.lit(k + 10.0 * math.sqrt(k) + 100.0)) / F.col("_size"))
     tagged = _join_groups(df.withColumn("_u", u), sizes.withColumn("_cut", cut), by)
