@@ -52,18 +52,19 @@ def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str
 BROADCAST_MAX_ROWS = 100_000
 
 
-def broadcast_if_small(stats: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False) -> DataFrame:
+def broadcast_if_small(stats: DataFrame, max_rows: int | None = None, stored: bool = False) -> DataFrame:
     """A per-group statistics table, ready to be joined back to the rows it
     summarizes.  The table is stored in the shared checkpoint folder (unless
     ``stored`` says it already is) and its rows are counted.  Up to
-    ``max_rows`` rows it is marked for broadcast, so the rows are neither
-    shuffled nor gathered by group key, however few the groups are and
-    however large one of them is.  A larger table is returned as stored, for
+    ``max_rows`` rows (default :data:`BROADCAST_MAX_ROWS`) it is marked for
+    broadcast, so the rows are neither shuffled nor gathered by group key,
+    however few the groups are and however large one of them is.  A larger table is returned as stored, for
     a shuffle join over that many keys."""
     if not stored:
         ensure_checkpoint_dir(stats.sparkSession)
         stats = stats.checkpoint(eager=True)
-    return F.broadcast(stats) if stats.count() <= max_rows else stats
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(stats) if stats.count() <= limit else stats
 
 
 def quantiles_by(

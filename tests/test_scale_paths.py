@@ -97,3 +97,27 @@ def test_per_class_sample(spark, data_root):
     for r in out:
         assert r["count"] == min(500, sizes[r["species"]])
     assert len(out) == len(sizes)
+
+
+def _rows(df):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+
+def test_group_statistics_joined_without_broadcast(spark, data_root, monkeypatch):
+    """Above the broadcast bound, per-group statistics are joined by a
+    shuffle join; the results must not change."""
+    from sparkeda.operators import quantiles
+
+    d = f"{data_root}/odd"
+    jobs = [
+        lambda: measurements.measurement_box_by_species(spark, d),
+        lambda: measurements.measurement_kde_by_species(spark, d),
+        lambda: measurements.measurement_scatter_sample(spark, d),
+        lambda: transfers.amount_box_by_type(spark, d),
+        lambda: transfers.money_histograms(spark, d),
+    ]
+    broadcast = [_rows(job()) for job in jobs]
+    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", 0)
+    shuffled = [_rows(job()) for job in jobs]
+    assert broadcast == shuffled
+    assert all(broadcast)
