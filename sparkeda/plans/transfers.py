@@ -27,7 +27,7 @@ from sparkeda.operators.distributions import (
     kde,
 )
 from sparkeda.operators.grouped import group_stats
-from sparkeda.operators.quantiles import approx_quantiles_by, quantiles_by
+from sparkeda.operators.quantiles import approx_quantiles_by, broadcast_if_small, quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.sources import tables
 from sparkeda.sources.tables import MONEY_COLUMNS, TRANSFER_NUMERIC, TRANSFER_TEXT
@@ -528,12 +528,12 @@ def late_arrival_report(spark, data_dir):
     hour, the number of distinct records and of deliveries (copies included).
     Records without a step have no hour and are counted under a null lateness.
 
-    The first landing per hour is a partial aggregate; joining it back is
-    left to adaptive execution, which broadcasts it once measured small and
-    splits a hot hour otherwise.  Distinct records are counted by Spark's
+    The first landing per hour is a partial aggregate, one row per hour; it
+    is broadcast back to the rows when measured small, so a hot hour is not
+    gathered in one task.  Distinct records are counted by Spark's
     two-level distinct aggregate, which shuffles on the record id first."""
     df = _t(spark, data_dir)
-    first = df.groupBy("step").agg(F.min("loaded_at").alias("_first"))
+    first = broadcast_if_small(df.groupBy("step").agg(F.min("loaded_at").alias("_first")))
     late = F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("_first"))
     days = F.floor(late / F.lit(_DAY_MICROS)).cast("long")
     return (
