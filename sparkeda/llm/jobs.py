@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.llm import mixture, near_copies, phrases, quality, shards
+from sparkeda.llm import curves, language_model, mixture, near_copies, phrases, quality, shards, token_files, web_archive
 from sparkeda.sources.tables import table_path
 from sparkeda.sources.workspace import run_dir
 
@@ -67,3 +69,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and read the archives back."""
+    path = run_dir(spark, "web-archive")
+    web_archive.write_archives(_table(spark, data_dir, "pages"), path)
+    return web_archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write every document's token ids to files and read them back."""
+    path = run_dir(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer)
+    return token_files.with_ids_crc32(token_files.read_token_files(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one."""
+    return curves.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model of all but one fifth of them."""
+    docs, folder = _table(spark, data_dir, "documents"), run_dir(spark, "language-model")
+    held_out = _fold("doc_id") == 1
+    model = language_model.fit_language_model(docs.where(~F.coalesce(held_out, F.lit(False))), folder)
+    return language_model.score_texts(docs, model, folder).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
