@@ -7,9 +7,9 @@ expression, so parsing is a narrow map over the lines with no shuffle:
 * a byte-order mark is removed from each file's line 1 and a trailing
   carriage return from every line;
 * blank lines and header lines (line 1 and any repeat) are skipped;
-* fields are split at commas outside double quotes; a quoted field loses
+* fields are split at commas outside double quotes; quoted text loses
   its quotes and a doubled quote inside becomes one; spaces around fields
-  are trimmed;
+  are trimmed; a line with a quote that is never closed is not valid;
 * a line is valid when it has exactly 11 fields, every numeric field is
   empty or a plain decimal number, and the integer fields hold whole
   numbers in range; empty fields become NULL.
@@ -34,19 +34,16 @@ HEADER = ",".join(LEDGER_FIELDS)
 _TEXT = {"type", "nameOrig", "nameDest"}
 _WHOLE = {"step": "bigint", "isFraud": "tinyint", "isFlaggedFraud": "tinyint"}
 
-# One CSV field after the start of the line or a comma: either a quoted
-# field (quotes doubled inside), possibly padded with spaces, or a run of
-# characters other than commas.  Possessive quantifiers match whole runs of
+# One CSV field after a comma (the line is given one in front): quoted runs
+# (quotes doubled inside) and plain characters in any order.  Possessive quantifiers match whole runs of
 # ordinary characters at once, so a field thousands of characters long does
 # not deepen the regex engine's recursion.
-_FIELD = r'(?:^|,)( *+"(?:[^"]++|"")*+" *+|[^,]*+)'
+_FIELD = r',((?:"(?:[^"]++|"")*+"|[^",]++)*+)'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 
 def _unquote(f: Column) -> Column:
-    t = F.trim(f)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(quoted, inner).otherwise(t))
+    return F.trim(F.replace(F.regexp_replace(f, _QUOTED, "$1"), F.lit('""'), F.lit('"')))
 
 
 def _normalized(line: Column, line_no: Column) -> Column:
@@ -59,8 +56,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     typed fields (NULL unless valid)."""
     text = _normalized(F.col("line"), F.col("line_no"))
     staged = lines.withColumn("_text", text)
-    fields = F.regexp_extract_all(F.col("_text"), F.lit(_FIELD), 1)
-    staged = staged.withColumn("_f", F.transform(fields, _unquote))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(_FIELD), 1)
+    staged = staged.withColumn("_raw", fields).withColumn("_f", F.transform("_raw", _unquote))
+    # What no field covers follows a quote that is never closed.
+    closed = F.array_join("_raw", ",") == F.col("_text")
     n = F.size("_f")
     values = {name: F.when(F.col("_f")[i] != "", F.col("_f")[i]) for i, name in enumerate(LEDGER_FIELDS)}
 
@@ -78,7 +77,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         if name in _WHOLE:
             whole = v.isNull() | ((d == F.floor(d)) & F.floor(d).try_cast(_WHOLE[name]).isNotNull())
             whole_ok = whole_ok & whole
-            typed[name] = d.try_cast(_WHOLE[name])
+            # Plain digits are cast as they are: a double would round large ones.
+            typed[name] = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(_WHOLE[name])).otherwise(d.try_cast(_WHOLE[name]))
         else:
             typed[name] = d
 
@@ -86,6 +86,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     header = F.col("_text") == HEADER
     status = (
         F.when(blank | header, "skipped")
+        .when(~closed, "bad")
         .when(n != len(LEDGER_FIELDS), "bad")
         .when(~numeric_ok, "bad")
         .when(~whole_ok, "bad")
@@ -94,6 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(blank, "blank")
         .when(header, "header")
+        .when(~closed, "a quote is not closed")
         .when(n != len(LEDGER_FIELDS), F.format_string("expected 11 fields, found %d", n))
         .when(~numeric_ok, "field is not a plain number")
         .when(~whole_ok, "integer field is not a whole number in range")

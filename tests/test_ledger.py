@@ -80,3 +80,16 @@ def test_whole_table_matches_python(spark, data_root, scale):
         assert g["status"] == status, (r["line"], g["reason"])
         if row:
             assert all(g[k] == v for k, v in row.items()), r["line"]
+
+
+def test_quotes_empty_first_field_and_large_numbers(spark):
+    # Lines made up for the test.
+    tail = "1.5,C1,2,3,M1,0,0,0,0"
+    lines = [
+        f",PAYMENT,{tail}", f'1,"PAY"MENT,{tail}', f'2,PAY"M,E"NT,{tail}', f'3,"PAYMENT,{tail}', f"9007199254740993,PAYMENT,{tail}", f'4,"A ""B""",{tail}',
+    ]
+    found = classify_lines(spark.createDataFrame([("f", i + 2, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string"))
+    rows = {r.line_no - 2: r for r in found.collect()}
+    assert [rows[i].status for i in range(6)] == ["valid", "valid", "valid", "bad", "valid", "valid"]
+    assert rows[0].step is None and rows[0].type == "PAYMENT" and rows[1].type == "PAYMENT" and rows[2].type == "PAYM,ENT"
+    assert rows[3].reason == "a quote is not closed" and rows[4].step == 9007199254740993 and rows[5].type == 'A "B"'
