@@ -37,15 +37,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table.  A table stored in fewer splits than the cluster has
-    cores (a small file, or one written as a single row group) is spread
-    round-robin over the cores, so the work after the scan runs in parallel;
-    large tables already have more splits than cores and are left as read."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read one table in the splits that its files give."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def transfers(spark: SparkSession, data_dir: str) -> DataFrame:

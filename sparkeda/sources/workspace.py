@@ -3,8 +3,8 @@
 Reports, cleaned tables, streaming checkpoints and materialized sort orders
 are written below ``spark.checkpoint.dir``, the folder the cluster shares
 between executors, so a lost executor never takes data with it.  Only a
-local-mode session that has no such folder gets a fresh private one, set on
-the session for the rest of its life.
+local-mode session that has no such folder gets a fresh private one, kept by
+its context for the rest of its life.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = _configured_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors (e.g. on HDFS or object storage)"
         )
-    root = tempfile.mkdtemp(prefix="sparkeda-")
-    spark.conf.set(_CONF, root)
-    return root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sparkeda-"))
+    return sc.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
