@@ -29,6 +29,12 @@ def frequencies(df: DataFrame, cols: Sequence[str], name: str = "variable") -> D
     return long.where(F.col("value").isNotNull()).groupBy(name, "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def with_all_variables(stats: DataFrame, df: DataFrame, cols: Sequence[str], name: str = "variable") -> DataFrame:
+    """``stats`` with a row of nulls for each listed column that it lacks."""
+    listing = df.sparkSession.createDataFrame([(c,) for c in cols], f"{name} string")
+    return listing.join(F.broadcast(stats), name, "left")
+
+
 def _totals(df: DataFrame, cols: Sequence[str], name: str = "variable") -> DataFrame:
     """(variable, non_null, rows): per-column non-null count and all rows."""
     one = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"{c}__nn") for c in cols])
@@ -92,16 +98,17 @@ def rare_categories(df: DataFrame, col: str, below_pct: float = 1.0, decimals: i
 def dominant_category(df: DataFrame, cols: Sequence[str], above_pct: float = 50.0, name: str = "variable") -> DataFrame:
     """Most frequent value per variable (ties to the smallest value), its
     share of non-null rows and whether it exceeds ``above_pct``.  ``min_by``
-    is an aggregate with map-side partial results, so no window is needed."""
+    is an aggregate with map-side partial results, so no window is needed.  A
+    variable without values has no top value, a count of 0 and no share."""
     freq = frequencies(df, cols, name)
     top = freq.groupBy(name).agg(
         F.min_by(F.struct(F.col("value"), F.col("count")), F.struct(-F.col("count"), F.col("value"))).alias("_t"),
         F.sum("count").alias("_non_null"),
     )
     share = F.col("_t.count") * 100.0 / F.col("_non_null")
-    return top.select(
-        name, F.col("_t.value").alias("top"), F.col("_t.count").alias("count"), share.alias("share"),
-        (share > above_pct).alias("dominant"),
+    return with_all_variables(top, df, cols, name).select(
+        name, F.col("_t.value").alias("top"), F.coalesce("_t.count", F.lit(0)).alias("count"), share.alias("share"),
+        F.coalesce(share > above_pct, F.lit(False)).alias("dominant"),
     )
 
 

@@ -187,9 +187,12 @@ def log_transform_effect(df: DataFrame, cols: Sequence[str], threshold: float =
 def iqr_fences(
     df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequence[str] = (), name: str = "column"
 ) -> DataFrame:
-    """q1, q3, iqr and the fences q1 - k iqr and q3 + k iqr per column."""
+    """q1, q3, iqr and the fences q1 - k iqr and q3 + k iqr per column; a column
+    without values has null ones (not listed for groups of ``by``)."""
     long = numeric_long(df, cols, keys=list(by), name=name)
     q = quantiles_by(long, "x", [0.25, 0.75], ["q1", "q3"], by=[*by, name])
+    if not by:
+        q = _join_groups(column_list(df, cols, name), q, [name], "left")
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         *by, name, "q1", "q3", iqr.alias("iqr"),
@@ -216,11 +219,8 @@ def outlier_report(
     x = F.col("x")
     lo, hi = x < F.col("lower"), x > F.col("upper")
     cond = {"both": lo | hi, "upper": hi, "lower": lo}[side]
-    counts = j.groupBy(name).agg(
-        F.first("q1").alias("q1"), F.first("q3").alias("q3"), F.first("iqr").alias("iqr"),
-        F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-        count_where(cond).alias("outliers"), F.max(x).alias("max"),
-    )
+    counts = j.groupBy(name).agg(count_where(cond).alias("outliers"), F.max(x).alias("max"))
+    counts = _join_groups(fences, counts, [name], "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)))
     rows = df.agg(F.count(F.lit(1)).alias("_rows"))
     return counts.transform(with_one_row, rows).withColumn(
         "pct", rint_round(F.try_divide(F.col("outliers") * 100.0, F.col("_rows")), decimals)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expr import clean_double, count_where, rint_round, with_one_row
 from sparkeda.operators import numeric as num
 from sparkeda.operators import quality as q
-from sparkeda.operators.categorical import frequencies
+from sparkeda.operators.categorical import frequencies, with_all_variables
 from sparkeda.operators.clean import (
     cut,
     impute_group_median,
@@ -274,8 +274,9 @@ def describe_all(df: DataFrame, numeric_cols, label_cols) -> DataFrame:
         F.count(F.lit(1)).alias("unique"),
         F.min_by(F.struct("value", "count"), F.struct(-F.col("count"), F.col("value"))).alias("_t"),
     )
-    label_part = labels.select(
-        "column", F.col("count").cast("bigint"), F.col("unique").cast("bigint"),
+    zero = F.lit(0)
+    label_part = with_all_variables(labels, df, label_cols, "column").select(
+        "column", F.coalesce("count", zero).cast("bigint").alias("count"), F.coalesce("unique", zero).cast("bigint").alias("unique"),
         F.col("_t.value").alias("top"), F.col("_t.count").cast("bigint").alias("freq"),
         *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "q25", "q50", "q75", "max")],
     )

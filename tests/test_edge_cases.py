@@ -114,3 +114,18 @@ def test_winsorize_keeps_nulls_and_rows(spark):
     df = one_col(spark, [1, 2, 3, 4, 100, None], "fare")
     out = clean.winsorize(df, "fare").collect()
     assert len(out) == 6 and out[5]["fare_capped"] is None and out[4]["fare_capped"] < 100
+
+
+def test_columns_without_values_are_kept(spark):
+    from sparkeda.operators import categorical, numeric
+    from sparkeda.plans.passengers import describe_all
+
+    df = spark.createDataFrame([(1.0, None, "a", None), (2.0, None, "a", None)], "x double, none double, t string, blank string")
+    fences = {r.column: r for r in numeric.iqr_fences(df, ["x", "none"]).collect()}
+    assert fences["none"].q1 is None and fences["x"].q1 == 1.25
+    report = {r.column: r for r in numeric.outlier_report(df, ["x", "none"]).collect()}
+    assert (report["none"].outliers, report["none"].pct, report["none"].max) == (0, 0.0, None)
+    top = {r.variable: r for r in categorical.dominant_category(df, ["t", "blank"]).collect()}
+    assert (top["blank"].top, top["blank"]["count"], top["blank"].dominant) == (None, 0, False) and top["t"].dominant
+    labels = {r.column: r for r in describe_all(df, ["x"], ["t", "blank"]).collect()}
+    assert (labels["blank"]["count"], labels["blank"].unique, labels["blank"].top) == (0, 0, None)
