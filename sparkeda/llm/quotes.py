@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from sparkeda.operators.ranking import positions
 from sparkeda.sources.workspace import run_dir
 
-_PASSAGE = r"(?md)^((?:> ?)+)(?!>).*(?:\n\1(?! ?>).*)*+"
-_MARKS = r"(?md)^(?:> ?)+"
+# Possessive quantifiers keep long quotes from deepening the regex recursion.
+_PASSAGE = r"(?md)^((?:> ?)++)(?!>).*(?:\n\1(?! ?>).*)*+"
+_MARKS = r"(?md)^(?:> ?)++"
 _QUOTED_LINES = r"(?md)^>.*(?:\n|\z)"
 
 
