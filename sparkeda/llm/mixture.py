@@ -80,7 +80,7 @@ def shard_quotas(target: np.ndarray, blocks: int, most: np.ndarray, shards: int)
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str = "doc_id", text: str = "text", source: str = "source",
-    limit: int = 3, shards: int = 24, block_words: int = BLOCK_WORDS, group_rows: int = 20_000, seed: int = 11,
+    limit: int = 3, shards: int = 24, block_words: int = BLOCK_WORDS, group_rows: int = 5_000, seed: int = 11,
 ) -> DataFrame:
     """Add what the mix takes of each document.
 
