@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +25,14 @@ from pyspark.sql import functions as F
 
 from sparkeda.llm.words import slices
 
-# A single space between two other characters: byte-level pre-tokenizers always
-# begin a new piece there, so both sides can be encoded apart.
+# Byte-level pre-tokenizers begin a new piece at a single space between two other
+# characters, so both sides can be encoded apart.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_HELD_PIECES = 600_000
+# White space other than single spaces and line ends needs the pattern above.
+_RUNS = re.compile(r"\s[^\S\n]|[^\S\n]\s|[^\S \n]|^\s|\s\Z")
+# The same holds between a word's letters and the marks after it.
+_MARKS = ".,;:!?%#&*$|-\"()"
+_HELD_PIECES, _KEPT_PIECES = 800_000, 400_000
 
 _WRITE = {"parquet.writer.version": "v2", "parquet.block.size": 32 << 20, "parquet.page.size": 128 << 10, "parquet.enable.dictionary": "true"}
 
@@ -70,17 +75,35 @@ class Encoder:
         else:
             self.held.update(zip(pieces, self._whole(pieces)))
 
+    def _learn_new(self, new: set[str]) -> None:
+        """Learn pieces; one that ends in marks is put together from word and marks."""
+        marked = {}
+        for piece in new:
+            word = piece.rstrip(_MARKS)
+            if len(word) < len(piece) and word[1:].isalpha():
+                marked[piece] = word, piece[len(word) :]
+        parts = (new - marked.keys()).union(*marked.values()) if marked else new
+        parts = list(parts.difference(self.held))
+        for i in range(0, len(parts), 5000):
+            self._learn(parts[i : i + 5000])
+        held = self.held
+        held.update([(piece, held[word] + held[marks]) for piece, (word, marks) in marked.items()])
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._whole([t or "" for t in texts])
         if len(self.held) > _HELD_PIECES:
-            self.held.clear()
-        cut = [_CUT.sub("\0 ", t).split("\0") if t and "\0" not in t else [t or ""] for t in texts]
+            # Frequent pieces are met, and so kept, first.
+            self.held = dict(islice(self.held.items(), _KEPT_PIECES))
+        cut = []
+        for text in texts:
+            if not text or "\0" in text:
+                cut.append([text or ""])
+            else:
+                cut.append((_CUT.sub("\0 ", text) if _RUNS.search(text) else text.replace(" ", "\0 ")).split("\0"))
         firsts = self._whole([pieces[0] for pieces in cut])
-        new = list({p for pieces in cut for p in pieces[1:]} - self.held.keys())
-        for i in range(0, len(new), 5000):
-            self._learn(new[i : i + 5000])
+        self._learn_new(set(chain.from_iterable(pieces[1:] for pieces in cut)).difference(self.held))
         ids = self.held.__getitem__
         return [first + b"".join(map(ids, pieces[1:])) for first, pieces in zip(firsts, cut)]
 
