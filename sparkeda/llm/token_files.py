@@ -14,24 +14,26 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkeda.llm.words import slices
 
-# Byte-level pre-tokenizers begin a new piece at a single space between two other
-# characters, so both sides can be encoded apart.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-# White space other than single spaces and line ends needs the pattern above.
-_RUNS = re.compile(r"\s[^\S\n]|[^\S\n]\s|[^\S \n]|^\s|\s\Z")
-# The same holds between a word's letters and the marks after it.
-_MARKS = ".,;:!?%#&*$|-\"()"
+# Byte-level pre-tokenizers begin a new piece at a single space or line end between
+# two other characters, so both sides can be encoded apart.
+_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
+# Texts with any other white space need the pattern above.
+_OTHER_SPACE = r"\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_UNEVEN = rf"[{_OTHER_SPACE}]|[ \n][ \n]|^[ \n]|[ \n]\z"
+# A piece also ends between a word's letters (here Latin and Cyrillic) and the marks after it.
+_WORD_END = r"([A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ])([.,;:!?%#&*$|\-\"()]+)\x00"
 _HELD_PIECES, _KEPT_PIECES = 800_000, 400_000
 
 _WRITE = {"parquet.writer.version": "v2", "parquet.block.size": 32 << 20, "parquet.page.size": 128 << 10, "parquet.enable.dictionary": "true"}
@@ -40,8 +42,8 @@ _WRITE = {"parquet.writer.version": "v2", "parquet.block.size": 32 << 20, "parqu
 class Encoder:
     """Encodes whole texts with a ``tokenizers`` file.
 
-    For byte-level BPE, which never merges across pieces, the ids of each piece
-    are kept and texts are put together from them.  Others encode text by text.
+    For byte-level BPE, which never merges across pieces, the ids of each distinct
+    piece are kept and texts are put together from them.  Others encode text by text.
     """
 
     def __init__(self, definition: str):
@@ -63,9 +65,9 @@ class Encoder:
         return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces (each with its leading space) in one text, and part
+        """Encode new pieces (each with its leading space or line end) in one text, and part
         the ids by the bytes that they stand for."""
-        ids = np.array(self.tokenizer.encode("".join(pieces), add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.cumsum([len(p.encode()) for p in pieces])
         reached = np.cumsum(self.widths[ids])
         cuts = np.searchsorted(reached, ends) + 1
@@ -75,37 +77,47 @@ class Encoder:
         else:
             self.held.update(zip(pieces, self._whole(pieces)))
 
-    def _learn_new(self, new: set[str]) -> None:
-        """Learn pieces; one that ends in marks is put together from word and marks."""
-        marked = {}
-        for piece in new:
-            word = piece.rstrip(_MARKS)
-            if len(word) < len(piece) and word[1:].isalpha():
-                marked[piece] = word, piece[len(word) :]
-        parts = (new - marked.keys()).union(*marked.values()) if marked else new
-        parts = list(parts.difference(self.held))
-        for i in range(0, len(parts), 5000):
-            self._learn(parts[i : i + 5000])
-        held = self.held
-        held.update([(piece, held[word] + held[marks]) for piece, (word, marks) in marked.items()])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_piece:
-            return self._whole([t or "" for t in texts])
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces; those without leading white space are
+        marks or begin a text, and are encoded one by one."""
         if len(self.held) > _HELD_PIECES:
             # Frequent pieces are met, and so kept, first.
             self.held = dict(islice(self.held.items(), _KEPT_PIECES))
-        cut = []
-        for text in texts:
-            if not text or "\0" in text:
-                cut.append([text or ""])
-            else:
-                cut.append((_CUT.sub("\0 ", text) if _RUNS.search(text) else text.replace(" ", "\0 ")).split("\0"))
-        firsts = self._whole([pieces[0] for pieces in cut])
-        self._learn_new(set(chain.from_iterable(pieces[1:] for pieces in cut)).difference(self.held))
-        ids = self.held.__getitem__
-        return [first + b"".join(map(ids, pieces[1:])) for first, pieces in zip(firsts, cut)]
+        ids = list(map(self.held.get, pieces))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        alone = [i for i in missing if not pieces[i].startswith((" ", "\n"))]
+        for i, found in zip(alone, self._whole([pieces[i] for i in alone])):
+            ids[i] = found
+        new = [i for i in missing if ids[i] is None]
+        for at in range(0, len(new), 5000):
+            self._learn([pieces[i] for i in new[at : at + 5000]])
+        for i in new:
+            ids[i] = self.held[pieces[i]]
+        return ids
+
+    def _from_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        cut = pc.replace_with_mask(cut, uneven, pa.array([_CUT.sub("\0", t) for t in texts.filter(uneven).to_pylist()], texts.type))
+        cut = pc.replace_substring_regex(cut, _WORD_END, "\\1\0\\2\0")
+        pieces = pc.split_pattern(cut, "\0")
+        coded = pieces.flatten().dictionary_encode()
+        known = self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, sizes = np.frombuffer(b"".join(known), np.uint32), np.array([len(x) // 4 for x in known], np.int64)
+        which = coded.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
+        return ids[places], ends[pieces.offsets.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids begin and end; null reads as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        # The null character marks the cuts between pieces.
+        if self.by_piece and not pc.any(pc.match_substring(texts, "\0")).as_py():
+            return self._from_pieces(texts)
+        whole = self._whole(texts.to_pylist())
+        return np.frombuffer(b"".join(whole), np.uint32), np.concatenate([[0], np.cumsum([len(x) // 4 for x in whole], dtype=np.int64)])
 
 
 @lru_cache(maxsize=2)
@@ -125,18 +137,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | Path, end_id:
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    end = np.array([end_id], np.uint32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, reached = TaskContext.get().partitionId(), 0
         encoder = _encoder(definition.value)
-        for batch in slices(batches, "text", 2 << 20):
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-            bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        for batch in slices(batches, "text"):
+            ids, bounds = encoder.encode(batch.column("text"))
+            values = pa.array(np.insert(ids, bounds[1:], end_id).view(np.int32))
+            bounds = bounds + np.arange(len(bounds))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("key").cast(pa.int64()), pa.array(np.full(len(ids), part, np.int32)), pa.array(reached + bounds[:-1]),
+                    batch.column("key").cast(pa.int64()), pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(reached + bounds[:-1]),
                     pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values),
                 ],
                 names=["key", "part", "part_start", "n_tokens", "token_ids"],
