@@ -95,6 +95,13 @@ def histogram_auto(long: DataFrame, by: Sequence[str] = (), value: str = "x") ->
     return _join_groups(out, edges.select(*by, F.col("_k").alias("bins")), by)
 
 
+def with_density(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A stored histogram with the density of each bin; each group has area 1."""
+    totals = histogram.groupBy(*by).agg(F.sum("count").alias("_total"))
+    out = _join_groups(histogram, F.broadcast(totals) if by else totals, by)  # one row for each histogram
+    return out.withColumn("density", F.col("count") / (F.col("_total") * (F.col("hi") - F.col("lo")))).drop("_total")
+
+
 def density_by(long: DataFrame, cls: str, bins: int, value: str = "x") -> DataFrame:
     """Shared edges over all values; per class the count of each bin and
     density = count / (class_n * width), so each class has area 1."""
@@ -117,9 +124,10 @@ def kde(
     ``by`` (s the sample standard deviation).  The grid has ``points`` evenly
     spaced values from the minimum to the maximum of ``grid_by`` (default: the
     group itself), widened by ``pad * h``.  density(g) = sum exp(-z^2/2) /
-    (n h sqrt(2 pi)) with z = (g - x) / h.  Each value only visits grid
-    points within 40 bandwidths (all others add exactly 0), and the sums are
-    combined map-side per grid point.  Groups with n < 2 or h = 0 give no rows.
+    (n h sqrt(2 pi)) with z = (g - x) / h.  Equal values are counted first and
+    visit the grid once.  Each value only visits grid points within 40
+    bandwidths (all others add exactly 0), and the sums are combined map-side
+    per grid point.  Groups with n < 2 or h = 0 give no rows.
 
     Returns (by..., point, x, density, _n)."""
     by = list(by)
@@ -135,15 +143,16 @@ def kde(
         params = _join_groups(bw, g, grid_by)
     k = points - 1
     params = params.select(*by, "_n", "_h", "_g0", "_g1").withColumn("_step", (F.col("_g1") - F.col("_g0")) / k)
-    rows = _join_groups(long.where(x.isNotNull()).select(*by, x.alias("_v")), broadcast_if_small(params) if by else params, by)
+    values = long.where(x.isNotNull()).groupBy(*by, x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    rows = _join_groups(values, broadcast_if_small(params) if by else params, by)
     reach = _KERNEL_REACH * F.col("_h")
     lo_i = F.greatest(F.lit(0), F.ceil((F.col("_v") - reach - F.col("_g0")) / F.col("_step")).cast("int"))
     hi_i = F.least(F.lit(k), F.floor((F.col("_v") + reach - F.col("_g0")) / F.col("_step")).cast("int"))
     span = F.when(F.col("_step") > 0, F.when(lo_i <= hi_i, F.sequence(lo_i, hi_i))).otherwise(F.sequence(F.lit(0), F.lit(k)))
-    pts = rows.select(*by, "_v", "_h", "_g0", "_g1", F.explode(span).alias("point"))
+    pts = rows.select(*by, "_v", "_c", "_h", "_g0", "_g1", F.explode(span).alias("point"))
     gx = edge(F.col("point"), F.col("_g0"), F.col("_g1"), k)
     z = (gx - F.col("_v")) / F.col("_h")
-    sums = pts.groupBy(*by, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_sum"))
+    sums = pts.groupBy(*by, "point").agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_sum"))
     grid = params.select(*by, "_n", "_h", "_g0", "_g1", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("point"))
     out = _join_groups(grid, sums, [*by, "point"], "left")
     dens = F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * _SQRT_2PI)

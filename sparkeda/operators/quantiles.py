@@ -32,7 +32,6 @@ from sparkeda.sources.workspace import ensure_checkpoint_dir
 DEFAULT_MAX_EXACT = 500_000
 DEFAULT_ACCURACY = 10_000
 _GRID = 1_000
-_MAX_ROUNDS = 12
 
 
 def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,24 +46,25 @@ def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_k_{b}" for b in by])
 
 
-# Per-group statistics up to this many rows are broadcast to the rows they
-# summarize; a few MB for the narrow tables joined back here.
-BROADCAST_MAX_ROWS = 100_000
+# Per-group statistics up to this size, written out as text, are broadcast to
+# the rows they summarize.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
-def broadcast_if_small(stats: DataFrame, max_rows: int | None = None, stored: bool = False) -> DataFrame:
+def broadcast_if_small(stats: DataFrame, max_bytes: int | None = None, stored: bool = False) -> DataFrame:
     """A per-group statistics table, ready to be joined back to the rows it
     summarizes.  The table is stored in the shared checkpoint folder (unless
-    ``stored`` says it already is) and its rows are counted.  Up to
-    ``max_rows`` rows (default :data:`BROADCAST_MAX_ROWS`) it is marked for
+    ``stored`` says it already is) and its size is measured.  Up to
+    ``max_bytes`` (default :data:`BROADCAST_MAX_BYTES`) it is marked for
     broadcast, so the rows are neither shuffled nor gathered by group key,
-    however few the groups are and however large one of them is.  A larger table is returned as stored, for
-    a shuffle join over that many keys."""
+    however few the groups are and however large one of them is.  A larger
+    table is returned as stored, for a shuffle join over its many keys."""
     if not stored:
         ensure_checkpoint_dir(stats.sparkSession)
         stats = stats.checkpoint(eager=True)
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return F.broadcast(stats) if stats.count() <= limit else stats
+    limit = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    size = stats.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stats) if size <= limit else stats
 
 
 def quantiles_by(
@@ -138,7 +138,7 @@ def _bracketed(
     brackets = stats.withColumns(bracket_exprs).drop("_sk").checkpoint(eager=True)
 
     previous = None
-    for _ in range(_MAX_ROUNDS):
+    while True:
         # Stored: the check below and the next narrowing or pick both read it.
         counted = _count_brackets(base, brackets, by, k).checkpoint(eager=True)
         ok = [
@@ -150,12 +150,15 @@ def _bracketed(
             F.sum(sum((F.when(~c, 1).otherwise(0) for c in ok), F.lit(0))).alias("bad"),
             # A range whose ends are equal is already resolved, however many
             # values it holds (one value repeated across a hot group).
-            F.max(
-                F.greatest(
-                    *[F.when(F.col(f"_a{i}") < F.col(f"_b{i}"), F.col(f"_in{i}")) for i in range(k)],
+            F.sum(
+                sum(
+                    (
+                        F.when((F.col(f"_a{i}") < F.col(f"_b{i}")) & (F.col(f"_in{i}") > max_exact), F.col(f"_in{i}")).otherwise(0)
+                        for i in range(k)
+                    ),
                     F.lit(0),
                 )
-            ).alias("big"),
+            ).alias("wide"),
         ).first()
         if (summary["bad"] or 0) > 0:
             # A sketch range missed its position: fall back to the whole range.
@@ -165,15 +168,16 @@ def _bracketed(
                     **{f"_b{i}": F.when(ok[i], F.col(f"_b{i}")).otherwise(F.col("_hi")) for i in range(k)},
                 }
             ).select(brackets.columns).checkpoint(eager=True)
+            previous = None
             continue
-        big = summary["big"] or 0
-        # Stop when ranges fit, or when a sketch can no longer split them
-        # (few distinct values with heavy ties; the pick counts by value).
-        if big <= max_exact or (previous is not None and big >= previous):
+        # Values in ranges that don't fit yet.  Stop when there are none, or
+        # when a sketch can split none of the ranges further (few distinct
+        # values with heavy ties; the pick counts by value).
+        wide = summary["wide"] or 0
+        if not wide or (previous is not None and wide >= previous):
             return _pick(base, counted, by, k, names)
-        previous = big
+        previous = wide
         brackets = _narrow(base, counted, by, k, max_exact, accuracy).checkpoint(eager=True)
-    raise RuntimeError("exact quantile ranges did not shrink; raise max_exact")
 
 
 def _count_brackets(base: DataFrame, brackets: DataFrame, by: list[str], k: int) -> DataFrame:

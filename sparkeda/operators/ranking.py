@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkeda.operators.quantiles import broadcast_if_small
 from sparkeda.sources.workspace import ensure_checkpoint_dir
 
 _LOW_BITS = 33
@@ -49,7 +50,8 @@ def positions(
     )
     if within:
         first = out.groupBy(*within).agg(F.min(name).alias("_first"))
-        first = first.select(*[F.col(c).alias(f"_w_{c}") for c in within], "_first")
+        # Broadcast where it fits, so that a large group's rows stay where they are.
+        first = broadcast_if_small(first.select(*[F.col(c).alias(f"_w_{c}") for c in within], "_first"))
         cond = [out[c].eqNullSafe(first[f"_w_{c}"]) for c in within]
         out = (
             out.join(first, cond)

@@ -165,7 +165,11 @@ def ordered_positions(
 def _row_hash_uniform(df: DataFrame, seed: int) -> Column:
     """A number in [0, 1) determined by the row's values and the seed only, so
     it does not depend on partitioning or file layout."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    return _uniform(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
+
+
+def _uniform(h: Column) -> Column:
+    """A 64-bit hash as a number in [0, 1)."""
     return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
@@ -176,24 +180,44 @@ def _cutoff(k: int, n: int) -> float:
     return min(1.0, (k + 10.0 * math.sqrt(k) + 100.0) / n)
 
 
+# Copies of one row are numbered in blocks of this many.
+_COPY_BLOCK = 1 << 16
+
+
+def _copy_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """(_a, _b, _u): one uniform draw for each copy of each distinct row, the
+    row given by two hashes.  Only the hashes are shuffled, counted map-side."""
+    block, last = F.col("_block"), F.col("_n") - 1
+    blocks = rows.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_a", "_b", "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(last / _COPY_BLOCK))).alias("_block")
+    )
+    copies = blocks.select(
+        "_a", "_b", F.explode(F.sequence(block * _COPY_BLOCK, F.least(last, (block + 1) * _COPY_BLOCK - 1))).alias("_copy")
+    )
+    return copies.select("_a", "_b", _uniform(F.xxhash64(F.lit(seed), "_a", "_b", "_copy")).alias("_u"))
+
+
 def sample_n(df: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
-    """Repeatable sample of exactly ``min(n, rows)`` rows without replacement.
+    """Repeatable simple random sample of exactly ``min(n, rows)`` rows
+    without replacement.
 
-    Each row gets a uniform draw hashed from its values and the seed; the
-    ``n`` smallest draws win.  Rows above a cutoff a little above ``n/N`` are
-    dropped before the top-``n`` selection, so the final sort sees about
-    ``n`` rows however large the table is.  Exact copies of a row share a
-    draw, so they are chosen together (except at the cut).
+    Each row gets a uniform draw hashed from its values, the seed and, among
+    exact copies, its number; the ``n`` smallest draws win.  Draws above a
+    cutoff a little above ``n/N`` are dropped before the top-``n`` selection,
+    so the final sort sees about ``n`` draws however large the table is.
     """
     total = df.count()
     if total <= n:
         return df
-    u = _row_hash_uniform(df, seed)
-    cut = _cutoff(n, total)
-    cand = df.withColumn("_u", u).where(F.col("_u") < cut)
-    if cut < 1.0 and cand.count() < n:
-        cand = df.withColumn("_u", u)
-    return cand.orderBy("_u", *df.columns).limit(n).drop("_u")
+    # Hashes skip nulls, so where they are is hashed as well.
+    gaps = F.array(*[F.col(c).isNull() for c in df.columns])
+    rows = df.withColumns({name: F.xxhash64(F.lit(name), gaps, *df.columns) for name in ("_a", "_b")})
+    draws, cut = _copy_draws(rows, seed), _cutoff(n, total)
+    while cut < 1.0 and draws.where(F.col("_u") < cut).count() < n:
+        cut = min(1.0, 2 * cut)
+    chosen = draws.where(F.col("_u") < cut).orderBy("_u", "_a", "_b").limit(n).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_times"))
+    found = rows.join(broadcast_if_small(chosen), ["_a", "_b"]).dropDuplicates(["_a", "_b"])
+    return found.select(*df.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_times"))).alias("_copy")).drop("_copy")
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], per_group: int, seed: int = 42) -> DataFrame:
@@ -207,18 +231,15 @@ def sample_per_group(df: DataFrame, by: Sequence[str], per_group: int, seed: int
     k = per_group
     cut = F.least(F.lit(1.0), (F.lit(k + 10.0 * math.sqrt(k) + 100.0)) / F.col("_size"))
     tagged = _join_groups(df.withColumn("_u", u), sizes.withColumn("_cut", cut), by)
-    cand = tagged.where(F.col("_u") < F.col("_cut"))
-    got = cand.groupBy(*by).agg(F.count(F.lit(1)).alias("_got"))
-    short = (
-        _join_groups(sizes, got, by, "left")
-        .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_size"), F.lit(k)))
-        .limit(1)
-        .count()
-    )
-    if short:
-        # Too few draws under a cutoff: about a 10-sigma event.  Rank the
-        # whole of every group rather than return a short sample.
-        cand = tagged
+    wider = 1
+    while True:
+        cand = tagged.where(F.col("_u") < wider * F.col("_cut"))
+        got = cand.groupBy(*by).agg(F.count(F.lit(1)).alias("_got"))
+        enough = F.coalesce(F.col("_got"), F.lit(0)) >= F.least(F.col("_size"), F.lit(k))
+        if _join_groups(sizes, got, by, "left").where(~enough).isEmpty():
+            break
+        # Too few draws under a cutoff: about a 10-sigma event.
+        wider *= 2
     w = Window.partitionBy(*by).orderBy("_u", *df.columns)
     return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).select(*df.columns)
 

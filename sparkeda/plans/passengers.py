@@ -250,6 +250,30 @@ def fare_histogram_compare(spark, data_dir):
     return histogram(c.select(F.inline(F.array(*entries))), 40, by=["stage"])
 
 
+def survival_by_family_size(spark, data_dir):
+    """Survival rate in percent and passengers of each family size."""
+    sized = family_columns(_p(spark, data_dir).select("survived", "sibsp", "parch"))
+    return sized.groupBy("family_size").agg(F.count(F.lit(1)).alias("rows"), (F.avg("survived") * 100.0).alias("rate"))
+
+
+def fare_box_by_survival(spark, data_dir):
+    """Box-plot statistics of the imputed fare for survivors and others."""
+    c = _clean(spark, data_dir)
+    box = box_stats(c.select("survived", F.col("fare").alias("x")), ["survived"])
+    return c.select("survived").distinct().join(box, "survived", "left").fillna(0, ["n", "outliers"])
+
+
+def age_fare_points(spark, data_dir):
+    """Each point of the age and fare scatter chart with its passengers."""
+    c = _clean(spark, data_dir).where(F.col("age").isNotNull() & F.col("fare").isNotNull())
+    return c.groupBy("survived", "age", "fare").agg(F.count(F.lit(1)).alias("passengers"))
+
+
+def capped_fare_histogram_by_survival(spark, data_dir):
+    """Capped fares of survivors and others, each on their own 25 equal bins."""
+    return histogram(_clean(spark, data_dir).select("survived", F.col("fare_capped").alias("x")), 25, by=["survived"])
+
+
 # -- describe --------------------------------------------------------------
 
 _DESCRIBE_NUMERIC = ["survived", "age", "sibsp", "parch", "fare", "family_size", "is_alone", "fare_capped"]

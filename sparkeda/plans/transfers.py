@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkeda.functions.expr import clean, clean_double, with_one_row
@@ -25,13 +25,14 @@ from sparkeda.operators.distributions import (
     density_by,
     histogram,
     kde,
+    with_density,
 )
 from sparkeda.operators.grouped import group_stats
 from sparkeda.operators.quantiles import approx_quantiles_by, broadcast_if_small, quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.sources import tables
 from sparkeda.sources.tables import MONEY_COLUMNS, TRANSFER_NUMERIC, TRANSFER_TEXT
-from sparkeda.sources.workspace import run_dir
+from sparkeda.sources.workspace import ensure_checkpoint_dir, run_dir
 
 # Rows equal in txn_id are copies of one record, so duplicates are found by
 # shuffling the id alone.
@@ -336,6 +337,25 @@ def amount_kde_by_fraud(spark, data_dir):
     return kde(long, by=["isFraud"], points=200, grid_by=[]).select("isFraud", "point", "x", "density")
 
 
+def raw_amount_density_by_fraud(spark, data_dir):
+    """Density of the amount itself per fraud class: 50 bins that the classes
+    share, and a smooth curve over the same range."""
+    df = _t(spark, data_dir)
+    long = df.select("isFraud", clean_double(df, "amount").alias("x"))
+    bars = density_by(long, "isFraud", 50).select("isFraud", F.lit("histogram").alias("layer"), F.col("bin").alias("point"), F.col("lo").alias("x"), "density")
+    curve = kde(long, by=["isFraud"], points=200, grid_by=[]).select("isFraud", F.lit("curve").alias("layer"), "point", "x", "density")
+    return bars.unionByName(curve)
+
+
+def balance_density_curves(spark, data_dir):
+    """Smooth curves of the hour and the four balances, also scaled to lie
+    over a 50-bin count histogram."""
+    long = num.numeric_long(_t(spark, data_dir), ["step", *BALANCES])
+    curve = kde(long, by=["column"], points=200)
+    width = (F.max("x").over(Window.partitionBy("column")) - F.min("x").over(Window.partitionBy("column"))) / 50.0  # 200 rows each
+    return curve.select("column", "point", "x", "density", (F.col("density") * F.col("_n") * width).alias("scaled"))
+
+
 def approx_amount_kde(spark, data_dir):
     return binned_kde(_log_amount(_t(spark, data_dir)), points=200)
 
@@ -408,6 +428,7 @@ def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
         },
         out_dir,
     )
+    write_reports({"money_densities": with_density(spark.read.parquet(f"{out_dir}/money_histograms"), ["column"])}, out_dir)
     return clean_df
 
 
@@ -418,6 +439,35 @@ def transfer_audit(spark, data_dir):
 # -- further audit views ---------------------------------------------------
 
 
+def alert_rule_evaluation(spark, data_dir):
+    """How well each audit rule, an upper fence on the amount and the system's
+    own flag detect fraud, over one record for each transaction."""
+    ensure_checkpoint_dir(spark)
+    df = _t(spark, data_dir).select(*KEY, "type", *MONEY_COLUMNS, "isFraud", "isFlaggedFraud").dropDuplicates(KEY).checkpoint(eager=True)
+    x = clean_double(df, "amount")
+    fence = quantiles_by(df, x, [0.25, 0.75], ["_q1", "_q3"]).select((F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1"))).alias("_fence"))
+    rules = {
+        **audit_rules(df), "balance_mismatch": q.mismatch_predicate(df), "high_amount": x > F.col("_fence"), "system_flag": F.col("isFlaggedFraud") == 1,
+    }
+    rules = {name: F.coalesce(met, F.lit(False)) for name, met in rules.items()}
+    rules["any"] = reduce(lambda a, b: a | b, rules.values())
+    fraud = F.col("isFraud") == 1
+    entries = [
+        F.struct(F.lit(name).alias("rule"), met.alias("met"), fraud.alias("fraud"), x.alias("amount")) for name, met in rules.items()
+    ]
+    met, caught = F.col("met"), F.col("met") & F.col("fraud")
+    # Grouping all entries, not just the alerts, keeps rules that never fire.
+    counts = df.transform(with_one_row, fence).select(F.inline(F.array(*entries))).groupBy("rule").agg(
+        F.count(F.when(met, 1)).alias("alerts"), F.count(F.when(caught, 1)).alias("caught"), F.count(F.when(F.col("fraud"), 1)).alias("_frauds"),
+        F.coalesce(F.sum(F.when(caught, F.col("amount"))), F.lit(0.0)).alias("amount_caught"),
+    )
+    return counts.select(
+        "rule", "alerts", "caught", (F.col("alerts") - F.col("caught")).alias("false_alarms"),
+        F.try_divide(F.col("caught") * 100.0, F.col("alerts")).alias("precision"), F.try_divide(F.col("caught") * 100.0, F.col("_frauds")).alias("recall"),
+        "amount_caught",
+    )
+
+
 def fraud_rate_by_amount_decile(spark, data_dir):
     """Fraud rate within each amount decile.  Cut points are the exact 10%,
     20%, ... 90% quantiles of the non-missing amounts; a decile holds the

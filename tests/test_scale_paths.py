@@ -117,7 +117,7 @@ def test_group_statistics_joined_without_broadcast(spark, data_root, monkeypatch
         lambda: transfers.money_histograms(spark, d),
     ]
     broadcast = [_rows(job()) for job in jobs]
-    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(quantiles, "BROADCAST_MAX_BYTES", 0)
     shuffled = [_rows(job()) for job in jobs]
     assert broadcast == shuffled
     assert all(broadcast)
