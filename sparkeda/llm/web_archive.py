@@ -10,8 +10,10 @@ decodes the chunked transfer framing of the body.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -45,7 +47,7 @@ def write_archives(
     pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
     least_revisit: int = 0, segment_bytes: int = 16 << 10, chunk_bytes: int = 4 << 10,
 ) -> None:
-    """Store one record for each row of ``pages`` below ``path``.
+    """Store one record for each row of ``pages`` below ``path``, in gzip files.
 
     The payload is the html in UTF-8, empty for null.  Of equal payloads of at
     least ``least_revisit`` bytes the one with the smallest key is a response and
@@ -85,11 +87,12 @@ def write_archives(
 
     # Spark's text writer stores the bytes as they are and ends each record as the format asks.
     stored = rows.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
-    stored.write.option("lineSep", _END.decode()).option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path)
+    options = {"lineSep": _END.decode(), "maxRecordsPerFile": _RECORDS_PER_FILE, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    stored.write.options(**options).text(path)
 
 
-def _parsed(content: memoryview) -> Iterator[tuple]:
-    raw, at = bytes(content), 0
+def _parsed(raw: bytes) -> Iterator[tuple]:
+    at = 0
     while at < len(raw):
         head = raw.index(_END, at)
         fields = dict(line.split(": ", 1) for line in raw[at:head].decode().split("\r\n")[1:])
@@ -144,12 +147,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     and payload_bytes are null.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in _SEGMENTS.split(", ")]
         types = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(zip(*_parsed(content.as_buffer())))
+                rows = list(zip(*(r for r in _parsed(gzip.decompress(content.as_buffer())) if (r[1] > 0) == segmented)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, types[f.split()[1]]) for c, f in zip(rows, _SEGMENTS.split(", "))], names=names)
 
@@ -170,6 +173,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([out], schema=schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    segments = files.mapInArrow(parse, _SEGMENTS)
-    fields = [c for c in segments.columns if c != "origin"]
-    return segments.groupBy("origin").agg(F.collect_list(F.struct(*fields)).alias("segments")).select("segments").mapInArrow(join, _PAGES)
+    fields = F.struct(*[f.split()[0] for f in _SEGMENTS.split(", ")[1:]])
+    # Only segments have to meet; whole records are decoded where they are read.
+    whole = files.mapInArrow(partial(parse, segmented=False), _SEGMENTS).select(F.array(fields).alias("segments"))
+    split = files.mapInArrow(partial(parse, segmented=True), _SEGMENTS).groupBy("origin").agg(F.collect_list(fields).alias("segments"))
+    return whole.union(split.select("segments")).mapInArrow(join, _PAGES)

@@ -1,4 +1,6 @@
 import base64
+import glob
+import gzip
 import hashlib
 
 import pytest
@@ -22,7 +24,7 @@ def test_round_trip(spark):
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         5: ("revisit", 3), 3: ("response", None), 9: ("revisit", 8), 8: ("response", None), None: ("revisit", 3), 1: ("response", None)
     }
-    raw = b"".join(open(f, "rb").read() for f in __import__("glob").glob(f"{path}/part-*"))
+    raw = b"".join(gzip.open(f).read() for f in glob.glob(f"{path}/part-*"))
     assert raw.count(b"WARC-Type: continuation") > 5
 
 
