@@ -9,8 +9,12 @@ sketch are candidates, and each candidate pair is verified by aligning the two
 shingle sequences inside the widest band that the wanted similarity allows.
 
 Equal texts are one text throughout, and a group of texts that agree on a
-sketch is linked through one of its members, so neither copies nor common
-passages are ever expanded into pairs.
+sketch is linked through a few of its members, its hubs, so neither copies nor
+common passages are ever expanded into pairs.  The first hub is the member that
+shares its sketches with most texts: the original of many copies that resemble it
+more than each other.  The second is drawn anew for every sketch.  Members that
+no hub's group holds yet supply further hubs, one at a time, for as long as these
+find new links anywhere.
 """
 
 from __future__ import annotations
@@ -146,6 +150,20 @@ def _verified(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(verify, "text_key binary, hub binary")
 
 
+def _matches(texts: DataFrame, pairs: DataFrame, least: float, folder: str) -> DataFrame:
+    """Those pairs of a text and a hub, each once, that are similar enough."""
+    spark = texts.sparkSession
+    pairs.select(F.least("text_key", "hub").alias("text_key"), F.greatest("text_key", "hub").alias("hub")).distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    wanted = pairs.select("text_key").union(pairs.select("hub")).distinct()
+    sequences = texts.select("text_key", "shingles").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+    sequences.write.parquet(f"{folder}/sequences")
+    sequences = spark.read.parquet(f"{folder}/sequences")
+    both = pairs.join(sequences, "text_key").join(sequences.toDF("hub", "hub_shingles"), "hub")
+    _verified(both, least).write.parquet(f"{folder}/matches")
+    return spark.read.parquet(f"{folder}/matches")
+
+
 def _components(links: DataFrame, folder: str) -> DataFrame:
     """The smallest key that each linked key reaches, by alternating large-star
     and small-star steps; every step only takes minima over neighbours."""
@@ -191,25 +209,32 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(_sketch, _SKETCHED).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    sketches = texts.select("text_key", F.explode("sketches").alias("sketch"))
-    # A group's hub is picked by the sketch's own order, so that a text meets
-    # different hubs under different sketches.
-    hubs = sketches.groupBy("sketch").agg(
-        F.min(F.struct(F.xxhash64("sketch", "text_key").alias("order"), F.col("text_key").alias("hub"))).alias("first"),
-        F.max("text_key").alias("high"), F.min("text_key").alias("low"),
-    ).where("high > low").select("sketch", "first.hub")
-    pairs = sketches.join(hubs, "sketch").where("text_key != hub").select(F.least("text_key", "hub").alias("text_key"), F.greatest("text_key", "hub").alias("hub")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select("text_key").union(pairs.select("hub")).distinct()
-    sequences = texts.select("text_key", "shingles").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-    sequences.write.parquet(f"{folder}/sequences")
-    sequences = spark.read.parquet(f"{folder}/sequences")
-    both = pairs.join(sequences, "text_key").join(sequences.toDF("hub", "hub_shingles"), "hub")
-    _verified(both, similarity).write.parquet(f"{folder}/matches")
-    matches = spark.read.parquet(f"{folder}/matches")
+    sketches = texts.select("text_key", "sketches").dropDuplicates(["text_key"]).select("text_key", F.explode("sketches").alias("sketch"))
+    sizes = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = sketches.join(sizes, "sketch").groupBy("text_key").agg(F.sum("size").alias("reach"), F.collect_list("sketch").alias("sketches"))
+    shared.write.parquet(f"{folder}/shared")
+    members = spark.read.parquet(f"{folder}/shared").select("text_key", "reach", F.explode("sketches").alias("sketch"))
+    # The drawn hub follows the sketch's own order, so that a text meets
+    # different ones under different sketches.
+    members.groupBy("sketch").agg(
+        F.max(F.struct("reach", "text_key")).alias("central"), F.min(F.struct(F.xxhash64("sketch", "text_key").alias("order"), "text_key")).alias("drawn")
+    ).select("sketch", F.explode(F.array_distinct(F.array("central.text_key", "drawn.text_key"))).alias("hub")).write.parquet(f"{folder}/hubs")
+    hubs = spark.read.parquet(f"{folder}/hubs")
+    matches = found = _matches(texts, members.join(hubs, "sketch").where("text_key != hub"), similarity, f"{folder}/first")
+    roots, step = _components(found, f"{folder}/first"), 0
+    while not found.isEmpty():
+        step += 1
+        at = f"{folder}/further-{step}"
+        placed = members.join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+        met = hubs.join(roots.withColumnRenamed("text_key", "hub"), "hub", "left").select("sketch", F.coalesce("root", "hub").alias("root"))
+        further = placed.join(met, ["sketch", "root"], "left_anti").groupBy("sketch").agg(F.max(F.struct("reach", "text_key", "root")).alias("next"))
+        further.select("sketch", F.col("next.text_key").alias("hub"), F.col("next.root").alias("hub_root")).write.parquet(f"{at}/hubs")
+        further = spark.read.parquet(f"{at}/hubs")
+        found = _matches(texts, placed.join(further, "sketch").where("root != hub_root"), similarity, at)
+        matches, hubs = matches.union(found), hubs.union(further.select("sketch", "hub"))
+        if not found.isEmpty():
+            roots = _components(roots.withColumnRenamed("root", "hub").union(found), at)
 
-    roots = _components(matches, folder)
     degree = matches.select("text_key").union(matches.select("hub")).groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links"))
     members = (
         texts.select("id", "text_key").join(roots, "text_key", "left").join(degree, "text_key", "left")

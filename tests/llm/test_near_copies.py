@@ -74,3 +74,49 @@ def test_odd_rows_and_large_groups(spark):
     assert {ids[i] for i in range(120)} == {0}
     assert ids[1001] == 1000 and ids[1003] == 1002 and ids[1002] == 1002 and ids[1005] == 1004 and ids[1006] == 1006
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_copies_closer_to_their_original_than_to_each_other(spark):
+    # Texts made up for the test: two originals with 250 copies each, 4 to 6 words changed.
+    rng = random.Random(7)
+    rows = []
+    for first in (0, 1000):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        rows.append((first, " ".join(base)))
+        for i in range(first + 1, first + 251):
+            words = list(base)
+            for k in rng.sample(range(300), rng.randrange(4, 7)):
+                words[k] = f"edit{i}at{k}"
+            rows.append((i, " ".join(words)))
+    sets = [set(_shingles(t)) for _, t in rows]
+    alike = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8
+    # Words change in place, so shared shingles are aligned ones.
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if group[i] != group[j] and alike(i, j):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_copies.near_copy_groups(docs).toPandas().set_index("doc_id").group_id.to_dict()
+    assert found == {key: rows[g][0] for (key, _), g in zip(rows, group)}
+    assert len(set(group)) == 2
+
+
+def test_copies_of_revised_originals(spark):
+    # Texts made up for the test: eleven revisions of a text, each with copies of its own.
+    rng = random.Random(2)
+
+    def edited(words, times, mark):
+        words = list(words)
+        for k in rng.sample(range(300), times):
+            words[k] = f"{mark}at{k}"
+        return words
+
+    texts = [[f"w{rng.randrange(10**6)}" for _ in range(300)]]
+    for i in range(10):
+        texts.append(edited(texts[-1], 5, f"revision{i}"))
+    texts += [edited(texts[i % 11], 4, f"copy{i}") for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = near_copies.near_copy_groups(docs).toPandas()
+    assert set(found.group_id) == {0} and set(found.group_size) == {len(texts)}
