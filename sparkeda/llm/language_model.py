@@ -3,9 +3,9 @@
 Counts of words and word pairs over all training texts are quantised to powers
 of two.  A pair counted ``c`` times puts ``floor(log2 c)`` entries into the
 filter, one for each power; a worker finds the power again by probing for one
-entry after the other until one is missing.  The filter goes to every worker, so
-its size is checked: counts below the smallest power at which it fits into
-``max_filter_bytes`` are left to smoothing, and never below two.
+entry after the other until one is missing.  The filter grows with the texts, so
+it is split into ranges of keys, and a worker holds one range at a time: it probes
+for the keys of many texts in one range before it loads the next.
 
 The plain unigram score beside it uses exact counts.  Those of the most frequent
 words are sent to the workers, the many rare ones are joined.
@@ -14,10 +14,11 @@ words are sent to the workers, the many rare ones are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from sparkeda.sources.workspace import run_dir
 _END = np.uint64(0x5EED0FE7D)
 _PROBES, _BITS_PER_ENTRY, _BLOCK_BITS = 5, 12, 1 << 22
 _POWERS = range(1, 48)
+# Text whose keys are probed for together if the filter has several ranges.
+_PROBED_BYTES = 32 << 20
 # Weight of the pair estimate against the single word's.
 _PAIR_WEIGHT = 0.2
 
@@ -39,20 +42,30 @@ def _places(keys: np.ndarray, blocks: int, power: int, probe: int) -> np.ndarray
 
 @dataclass
 class CountFilter:
-    """The filter's blocks, one after the other."""
+    """The filter's blocks, one after the other, in ranges of ``width`` blocks."""
 
-    bits: np.ndarray
+    ranges: list[Broadcast]
+    blocks: int
+    width: int
 
     def powers(self, keys: np.ndarray) -> np.ndarray:
         """The quantised count of each key: the largest power of two found, or 0."""
-        out, blocks = np.zeros(len(keys), np.int64), len(self.bits) * 8 // _BLOCK_BITS
-        left, power = np.arange(len(keys) if blocks else 0), 0
-        while len(left):
-            power += 1
-            for probe in range(_PROBES):
-                at = _places(keys[left], blocks, power, probe)
-                left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-            out[left] = power
+        out = np.zeros(len(keys), np.uint8)
+        if not self.blocks:
+            return out
+        owner = (keys % np.uint64(self.blocks) // np.uint64(self.width)).astype(np.int32)
+        for i, part in enumerate(self.ranges):
+            left, power = np.flatnonzero(owner == i), 0
+            # A broadcast's value stays in memory once it is asked for.
+            path = getattr(part, "_path", None) if len(self.ranges) > 1 else None
+            bits = part.load_from_path(path) if path else part.value
+            while len(left):
+                power += 1
+                for probe in range(_PROBES):
+                    at = _places(keys[left], self.blocks, power, probe) - np.uint64(i * self.width * _BLOCK_BITS)
+                    left = left[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                out[left] = power
+            del bits
         return out
 
 
@@ -97,11 +110,11 @@ def _counted(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "gram bigint, is_pair boolean, n bigint").groupBy("gram", "is_pair").agg(F.sum("n").alias("n"))
 
 
-def _build_filter(counts: DataFrame, entries: int) -> CountFilter:
+def _build_filter(counts: DataFrame, entries: int, max_range_bytes: int = 64 << 20) -> CountFilter:
     """Blocks are built apart from each other, each by one task from the keys that fall into it."""
-    blocks = -(-entries * _BITS_PER_ENTRY // _BLOCK_BITS)
+    blocks, width = -(-entries * _BITS_PER_ENTRY // _BLOCK_BITS), max(1, max_range_bytes * 8 // _BLOCK_BITS)
     if not blocks:
-        return CountFilter(np.zeros(0, np.uint8))
+        return CountFilter([], 0, width)
 
     def build(table: pa.Table) -> pa.Table:
         keys, powers = table.column("gram").to_numpy().view(np.uint64), table.column("power").to_numpy()
@@ -114,20 +127,27 @@ def _build_filter(counts: DataFrame, entries: int) -> CountFilter:
 
     # The remainder of the key as an unsigned number.
     block = F.pmod(F.pmod(F.col("gram"), F.lit(blocks)) + F.when(F.col("gram") < 0, F.lit(2**64 % blocks)).otherwise(0), F.lit(blocks))
-    out = np.zeros((blocks, _BLOCK_BITS // 8), np.uint8)
-    for row in counts.withColumn("_block", block).groupBy("_block").applyInArrow(build, "block bigint, bits binary").toLocalIterator():
-        out[row.block] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(out.reshape(-1))
+    spark, folder = counts.sparkSession, run_dir(counts.sparkSession, "count-filter")
+    built = counts.withColumn("_block", block).groupBy("_block").applyInArrow(build, "block bigint, bits binary")
+    built.withColumn("range", F.floor(F.col("block") / width).cast("int")).write.partitionBy("range").parquet(folder)
+    built, ranges = spark.read.schema("block bigint, bits binary, range int").parquet(folder), []
+    for first in range(0, blocks, width):
+        bits = np.zeros((min(width, blocks - first), _BLOCK_BITS // 8), np.uint8)
+        for row in built.where(F.col("range") == first // width).toLocalIterator():
+            bits[row.block - first] = np.frombuffer(row.bits, np.uint8)
+        ranges.append(spark.sparkContext.broadcast(bits.reshape(-1)))
+    return CountFilter(ranges, blocks, width)
 
 
 def fit_language_model(
-    texts: DataFrame, folder: str, text: str = "text", frequent_words: int = 500_000, max_filter_bytes: int = 256 << 20,
+    texts: DataFrame, folder: str, text: str = "text", frequent_words: int = 500_000, max_range_bytes: int = 64 << 20,
 ) -> LanguageModel:
     """Count all ``texts`` and build the model; exact word counts stay in ``folder``.
 
     Tokens are words between ASCII white space, A-Z in lower case, and one end
     for each text; null is an empty text.  ``frequent_words`` bounds the exact
-    counts sent to the workers, ``max_filter_bytes`` the filter.
+    counts sent to the workers, ``max_range_bytes`` the part of the filter that a
+    worker holds at a time.
     """
     spark = texts.sparkSession
     _counted(texts.select(F.col(text).alias("text"))).write.partitionBy("is_pair").parquet(f"{folder}/counts")
@@ -137,35 +157,50 @@ def fit_language_model(
     sums = counts.agg(
         F.coalesce(F.sum(F.when(~F.col("is_pair"), F.col("n"))), F.lit(0)).alias("tokens"), F.count_if(~F.col("is_pair")).alias("distinct"),
         *(F.count_if(~F.col("is_pair") & (F.col("n") >= 2**p)).alias(f"words_{p}") for p in _POWERS),
-        *(F.coalesce(F.sum(F.when(F.col("n") >= 2**p, power)), F.lit(0)).alias(f"entries_{p}") for p in _POWERS),
+        F.coalesce(F.sum(power), F.lit(0)).alias("entries"),
     ).first()
-    least = next(p for p in _POWERS if sums[f"entries_{p}"] * _BITS_PER_ENTRY // 8 <= max_filter_bytes)
-    kept = counts.where(F.col("n") >= 2**least).select("gram", power.alias("power"))
+    kept = counts.where(power > 0).select("gram", power.alias("power"))
     known = 0 if sums.distinct <= frequent_words else next(p for p in _POWERS if sums[f"words_{p}"] <= frequent_words)
     frequent = words.where(F.col("n") >= 2**known).select("gram", "n").toArrow()
     keys = frequent.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return LanguageModel(
-        _build_filter(kept, sums[f"entries_{least}"]), keys[order], frequent.column("n").to_numpy()[order], sums.tokens, sums.distinct
+        _build_filter(kept, sums.entries, max_range_bytes), keys[order], frequent.column("n").to_numpy()[order], sums.tokens, sums.distinct
     )
 
 
-def _score(model: LanguageModel, tokens: np.ndarray, bounds: np.ndarray):
-    """Exact counts (-1: not a frequent word) and the model's log10 probability of each token."""
-    at = np.minimum(np.searchsorted(model.frequent, tokens), max(len(model.frequent) - 1, 0))
-    known = model.frequent[at] == tokens if len(model.frequent) else np.zeros(len(tokens), bool)
-    exact = np.where(known, model.frequent_counts[at], -1) if len(model.frequent) else np.full(len(tokens), -1)
-    rare = np.flatnonzero(~known)
-    count = exact.astype(float)
+def _exact(model: LanguageModel, tokens: np.ndarray) -> np.ndarray:
+    """Exact counts of frequent words, -1 for other tokens."""
+    if not len(model.frequent):
+        return np.full(len(tokens), -1)
+    at = np.minimum(np.searchsorted(model.frequent, tokens), len(model.frequent) - 1)
+    return np.where(model.frequent[at] == tokens, model.frequent_counts[at], -1)
+
+
+def _score(total: float, exact: np.ndarray, bounds: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """The model's log10 probability of each token.  ``powers`` holds the
+    quantised counts of the tokens that are no frequent words, then of all pairs."""
     # The middle of the counts that share a power of two.
-    middle = lambda powers: np.where(powers > 0, 1.4 * 2.0**powers, 0.5)
-    count[rare] = middle(model.filter.powers(tokens[rare]))
-    single = (count + 0.5) / model.total
-    before, pairs = _pairs(tokens, bounds)
-    powers = model.filter.powers(pairs)
+    found = np.where(powers > 0, 1.4 * 2.0 ** powers.astype(float), 0.5)
+    count, rare = exact.astype(float), np.flatnonzero(exact < 0)
+    count[rare] = found[: len(rare)]
+    single = (count + 0.5) / total
     context = np.concatenate([[count[bounds[1] - 1]], count[:-1]])
-    after = np.where(powers > 0, np.minimum(middle(powers) / np.maximum(context, 1), 1), 0)
-    return exact, np.log10((1 - _PAIR_WEIGHT) * single + _PAIR_WEIGHT * after)
+    after = np.where(powers[len(rare) :] > 0, np.minimum(found[len(rare) :] / np.maximum(context, 1), 1), 0)
+    return np.log10((1 - _PAIR_WEIGHT) * single + _PAIR_WEIGHT * after)
+
+
+def _together(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Slices of the batches in lists that hold ``min_bytes`` or, at the end, less."""
+    held, size = [], 0
+    for batch in slices(batches, "text"):
+        held.append(batch)
+        size += batch.column("text").nbytes
+        if size >= min_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,25 +211,37 @@ def score_texts(docs: DataFrame, model: LanguageModel, folder: str, key: str = "
     ``folder`` is that of the fit.  Null and empty texts hold an end alone.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    total = model.total
+    shared = spark.sparkContext.broadcast(replace(model, filter=None))
+    total, stored = model.total, model.filter
+    probed_bytes = _PROBED_BYTES if len(stored.ranges) > 1 else 0
+
+    def scored_batch(model: LanguageModel, batch: pa.RecordBatch, powers: np.ndarray) -> pa.RecordBatch:
+        tokens, bounds = _tokens(batch.column("text"))
+        exact = _exact(model, tokens)
+        known, logs = exact >= 0, _score(total, exact, bounds, powers)
+        sums = lambda x: np.add.reduceat(x, bounds[:-1])
+        rare = np.concatenate([[0], np.cumsum(~known)])[bounds]
+        return pa.RecordBatch.from_arrays(
+            [
+                batch.column("key"), pa.array(np.diff(bounds)), pa.array(sums(known.astype(np.int64))),
+                pa.array(sums(np.where(known, np.log10((np.maximum(exact, 0) + 0.5) / total), 0.0))), pa.array(sums(logs)),
+                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~known].view(np.int64))),
+            ],
+            names=["key", "n_tokens", "known", "base", "score", "rare"],
+        )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in slices(batches, "text"):
-            tokens, bounds = _tokens(batch.column("text"))
-            exact, logs = _score(model, tokens, bounds)
-            known = exact >= 0
-            sums = lambda x: np.add.reduceat(x, bounds[:-1])
-            rare = np.concatenate([[0], np.cumsum(~known)])[bounds]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("key"), pa.array(np.diff(bounds)), pa.array(sums(known.astype(np.int64))),
-                    pa.array(sums(np.where(known, np.log10((np.maximum(exact, 0) + 0.5) / total), 0.0))), pa.array(sums(logs)),
-                    pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~known].view(np.int64))),
-                ],
-                names=["key", "n_tokens", "known", "base", "score", "rare"],
-            )
+        for held in _together(batches, probed_bytes):
+            keys = []
+            for batch in held:
+                tokens, bounds = _tokens(batch.column("text"))
+                keys += [tokens[_exact(model, tokens) < 0], _pairs(tokens, bounds)[1]]
+            ends = np.cumsum([0, *map(len, keys)])[::2]
+            powers = stored.powers(np.concatenate(keys))
+            del keys
+            for batch, low, high in zip(held, ends[:-1], ends[1:]):
+                yield scored_batch(model, batch, powers[low:high])
 
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     scored = rows.mapInArrow(score, "key bigint, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")

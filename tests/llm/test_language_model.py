@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from sparkeda.llm import language_model
 from sparkeda.sources.workspace import run_dir
@@ -45,3 +46,19 @@ def test_nothing_to_learn(spark):
     model = language_model.fit_language_model(docs.limit(0), folder)
     row = language_model.score_texts(docs, model, folder).first()
     assert (row.n_tokens, row.n_known) == (3, 0) and math.isfinite(row.score)
+
+
+def test_ranges_keep_every_count(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    scores = []
+    for size in (1 << 19, 64 << 20):
+        folder = run_dir(spark, "model-test")
+        model = language_model.fit_language_model(docs, folder, frequent_words=200, max_range_bytes=size)
+        scores.append(language_model.score_texts(docs, model, folder).select("doc_id", "score").toPandas().sort_values(["doc_id", "score"]).score.to_numpy())
+        if size == 1 << 19:
+            assert len(model.filter.ranges) == model.filter.blocks
+    assert np.array_equal(*scores)
+    keys = np.random.default_rng(2).integers(-(2**63), 2**63, 900_000)
+    rows = spark.createDataFrame(pa.table({"gram": keys, "power": np.ones(len(keys), np.int32)}))
+    split = language_model._build_filter(rows, len(keys), 1 << 19)
+    assert len(split.ranges) == 3 and (split.powers(keys.view(np.uint64)) > 0).all()
