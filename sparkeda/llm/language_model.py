@@ -1,7 +1,7 @@
 """Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
 
 Counts of words and word pairs over all training texts are quantised to powers
-of two.  A pair counted ``c`` times puts ``floor(log2 c)`` entries into the
+of two.  A pair counted ``c`` times puts ``1 + floor(log2 c)`` entries into the
 filter, one for each power; a worker finds the power again by probing for one
 entry after the other until one is missing.  The filter grows with the texts, so
 it is split into ranges of keys, and a worker holds one range at a time: it probes
@@ -49,7 +49,7 @@ class CountFilter:
     width: int
 
     def powers(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key: the largest power of two found, or 0."""
+        """The quantised count of each key: 1 for the count 1, 2 for 2 and 3, 3 for 4 to 7, and so on; 0 if it has none."""
         out = np.zeros(len(keys), np.uint8)
         if not self.blocks:
             return out
@@ -153,19 +153,18 @@ def fit_language_model(
     _counted(texts.select(F.col(text).alias("text"))).write.partitionBy("is_pair").parquet(f"{folder}/counts")
     counts = spark.read.schema("gram bigint, n bigint, is_pair boolean").parquet(f"{folder}/counts")
     words = counts.where("not is_pair")
-    power = F.floor(F.log2("n")).cast("int")
+    power = (F.floor(F.log2("n")) + 1).cast("int")
     sums = counts.agg(
         F.coalesce(F.sum(F.when(~F.col("is_pair"), F.col("n"))), F.lit(0)).alias("tokens"), F.count_if(~F.col("is_pair")).alias("distinct"),
         *(F.count_if(~F.col("is_pair") & (F.col("n") >= 2**p)).alias(f"words_{p}") for p in _POWERS),
         F.coalesce(F.sum(power), F.lit(0)).alias("entries"),
     ).first()
-    kept = counts.where(power > 0).select("gram", power.alias("power"))
     known = 0 if sums.distinct <= frequent_words else next(p for p in _POWERS if sums[f"words_{p}"] <= frequent_words)
     frequent = words.where(F.col("n") >= 2**known).select("gram", "n").toArrow()
     keys = frequent.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return LanguageModel(
-        _build_filter(kept, sums.entries, max_range_bytes), keys[order], frequent.column("n").to_numpy()[order], sums.tokens, sums.distinct
+        _build_filter(counts.select("gram", power.alias("power")), sums.entries, max_range_bytes), keys[order], frequent.column("n").to_numpy()[order], sums.tokens, sums.distinct
     )
 
 
@@ -181,7 +180,7 @@ def _score(total: float, exact: np.ndarray, bounds: np.ndarray, powers: np.ndarr
     """The model's log10 probability of each token.  ``powers`` holds the
     quantised counts of the tokens that are no frequent words, then of all pairs."""
     # The middle of the counts that share a power of two.
-    found = np.where(powers > 0, 1.4 * 2.0 ** powers.astype(float), 0.5)
+    found = np.where(powers > 1, 0.7 * 2.0 ** powers.astype(float), np.where(powers == 1, 1.0, 0.5))
     count, rare = exact.astype(float), np.flatnonzero(exact < 0)
     count[rare] = found[: len(rare)]
     single = (count + 0.5) / total

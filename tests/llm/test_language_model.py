@@ -62,3 +62,10 @@ def test_ranges_keep_every_count(spark, data_root):
     rows = spark.createDataFrame(pa.table({"gram": keys, "power": np.ones(len(keys), np.int32)}))
     split = language_model._build_filter(rows, len(keys), 1 << 19)
     assert len(split.ranges) == 3 and (split.powers(keys.view(np.uint64)) > 0).all()
+
+
+def test_pairs_seen_once_count(spark):
+    docs, folder = spark.createDataFrame([(1, "red fox"), (2, "blue owl"), (3, "red owl")], "doc_id long, text string"), run_dir(spark, "model-test")
+    model = language_model.fit_language_model(docs.where("doc_id < 3"), folder)
+    found = language_model.score_texts(docs, model, folder).toPandas().set_index("doc_id")
+    assert math.isclose(found.base_score[1], found.base_score[3]) and found.score[1] > found.score[3] + 0.1
