@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkeda.llm.words import slices
+from sparkeda.operators.regression import logistic_sums, newton
 
 CHUNK = 2048
 _LEVEL = 1
@@ -78,17 +79,11 @@ def _dictionary(texts: list[str], size: int) -> bytes:
         return b"".join(chunks)[:size] or b"\n" * 8
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
-    """Logistic regression by Newton's method."""
-    weights = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - ridge * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1]), slope)
-        weights += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
+def _calibrate(x: np.ndarray, y: np.ndarray, shares: tuple[float, float]) -> np.ndarray:
+    """Logistic regression in which each label weighs its share of all labels."""
+    counts = np.array([np.sum(y == 0), np.sum(y == 1)])
+    weights = (len(y) * np.array(shares) / counts)[y.astype(int)]
+    return newton(logistic_sums(x, y, weights, np.full(x.shape[1], 1e-2)), x.shape[1])[0]
 
 
 def fit_quality(
@@ -101,13 +96,15 @@ def fit_quality(
     the same model; its keys are few by that bound, and are sent to the scan of
     ``docs``.  Texts above ``max_chars`` are left out of the sample, which bounds
     what reaches the driver; they are scored like any other.  Half of the sample
-    trains the dictionaries, the other half the calibration.  Rows without a key,
-    label or text are ignored, of a repeated key one row is used, and without
-    texts of both labels there is nothing to tell apart and a ``ValueError`` is
-    raised.
+    trains the dictionaries, the other half the calibration, in which each label
+    weighs its share of all labels, so that scores mean the same however many there
+    are.  Rows without a key, label or text are ignored, and of a repeated key one row
+    is used.  Without texts of both labels there is nothing to tell apart, and the
+    model scores every text 0.5.
     """
     order = F.xxhash64("_key")
     marks = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where(F.col("_key").isNotNull())
+    shares = {row._label: row["count"] for row in marks.where(F.col("_label").isin(0, 1)).groupBy("_label").count().collect()}
     picked = [marks.where(F.col("_label") == value).distinct().orderBy(order, "_key").limit(per_label) for value in (0, 1)]
     sample = (
         docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
@@ -117,12 +114,13 @@ def fit_quality(
     )
     rows = sorted((row._label, row._key, row._text) for row in sample.toLocalIterator())
     texts = {value: [t for mark, _, t in rows if mark == value] for value in (0, 1)}
-    for value, found in texts.items():
-        if not found:
-            raise ValueError(f"no labelled text has {label} = {value}")
+    if not texts[0] or not texts[1]:
+        return QualityModel(b"\n" * 8, b"\n" * 8, np.zeros(5))
     model = QualityModel(_dictionary(texts[1][::2], dictionary_bytes), _dictionary(texts[0][::2], dictionary_bytes), np.zeros(5))
     good, bad = texts[1][1::2] or texts[1], texts[0][1::2] or texts[0]
-    model.weights = _logistic(model.features(good + bad), np.repeat([1.0, 0.0], [len(good), len(bad)]))
+    total = sum(shares.values())
+    labels = np.repeat([1.0, 0.0], [len(good), len(bad)])
+    model.weights = _calibrate(model.features(good + bad), labels, (shares[0] / total, shares[1] / total))
     return model
 
 

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from sparkeda.llm import jobs, quality
@@ -31,5 +30,21 @@ def test_odd_rows(spark):
     assert quality.score_quality(docs.limit(0), model).count() == 0
     both = quality.score_quality(docs, model).toPandas()
     assert both.quality_score[:60].min() > both.quality_score[60:].max()
-    with pytest.raises(ValueError):
-        quality.fit_quality(docs, labels.where(F.col("quality") == 1))
+    for one_sided in (labels.where(F.col("quality") == 1), labels.limit(0)):
+        blind = quality.fit_quality(docs, one_sided)
+        assert set(quality.score_quality(docs, blind).toPandas().quality_score) == {0.5}
+
+
+def test_no_sample_of_labels_scores_all_texts_alike(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    model = quality.fit_quality(spark.read.parquet(f"{folder}/documents.parquet"), jobs.training_labels(spark, folder))
+    rows = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    rows = rows.where("quality is not null").select("text", "quality").toPandas()
+    x, y = model.features(rows.text), rows.quality.to_numpy(dtype=float)
+    random = np.random.default_rng(1)
+    for _ in range(300):
+        good, bad = (random.choice(np.flatnonzero(y == v), 400) for v in (1, 0))
+        picked = np.concatenate([good, bad])
+        weights = quality._calibrate(x[picked], y[picked], (1 - y.mean(), y.mean()))
+        right = (x @ weights >= np.log(jobs.GOOD_SCORE / (1 - jobs.GOOD_SCORE))) == (y == 1)
+        assert right[y == 1].mean() > 0.95 and right[y == 0].mean() > 0.75
