@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.llm import curves, language_model, mixture, near_copies, phrases, quality, shards, token_files, web_archive
+from sparkeda.llm import curves, language_model, merkle, mixture, near_copies, phrases, quality, shards, token_files, web_archive
 from sparkeda.sources.tables import table_path
 from sparkeda.sources.workspace import run_dir
 
@@ -99,3 +100,21 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model, folder).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that every document is part of the table's manifest.
+
+    Every third document by its key's checksum is checked with its text in lower case
+    instead, which must not lead to the same root where that changes the text.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, data_dir, "documents").select(*columns)
+    altered = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle.row_digest(*columns)
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(altered, merkle.row_digest(*columns[:-1], lower)).otherwise(leaf).alias("found"))
+    proven = merkle.manifest(leaves, group="lang", order="doc_id").withColumn("folded_root", merkle.folded_root("found"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.witness_digest().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
