@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.llm import curves, language_model, lexical, merkle, mixture, near_copies, phrases, quality, shards, token_files, web_archive
+from sparkeda.llm import curves, language_model, lexical, merkle, mixture, near_copies, ngram_join, phrases, quality, shards, token_files, web_archive
 from sparkeda.sources.tables import table_path
 from sparkeda.sources.workspace import run_dir
 
@@ -123,3 +123,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item's words best."""
     return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share nine tenths of their three-word shingles."""
+    return ngram_join.jaccard_components(_table(spark, data_dir, "documents"))

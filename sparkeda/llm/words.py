@@ -108,3 +108,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             upto = max(row + 1, int(np.searchsorted(bounds, bounds[row] + max_bytes, side="right")) - 1)
             yield batch.slice(row, upto - row)
             row = upto
+
+
+def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` consecutive words of each row, and their
+    bounds.  Fewer words, if any, are one run."""
+    counts = np.diff(bounds)
+    runs = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    starts = np.concatenate([[0], np.cumsum(runs)])
+    owner = np.repeat(np.arange(len(counts)), runs)
+    first = np.arange(starts[-1]) - starts[:-1][owner] + bounds[:-1][owner]
+    padded = np.concatenate([words, np.zeros(size, np.uint64)])
+    out, last = np.zeros(len(first), np.uint64), bounds[1:][owner]
+    for i in range(size):
+        out = out * np.uint64(0x100000001B3) + np.where(first + i < last, padded[first + i], np.uint64(0))
+    return mix(out), starts
