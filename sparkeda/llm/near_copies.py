@@ -2,25 +2,20 @@
 
 A text is the sequence of its five-word shingles, each labelled with how often
 it occurred before, so that no labelled shingle repeats within a text.  A sketch
-takes, under each of several hash functions, the few smallest labelled shingles
+takes, under one of many hash functions, the few smallest labelled shingles
 and keeps them in text order: two texts agree on it with a chance that follows
-their edit similarity, not just the words they share.  Texts that agree on a
-sketch are candidates, and each candidate pair is verified by aligning the two
-shingle sequences inside the widest band that the wanted similarity allows.
-
-Equal texts are one text throughout, and a group of texts that agree on a
-sketch is linked through a few of its members, its hubs, so neither copies nor
-common passages are ever expanded into pairs.  The first hub is the member that
-shares its sketches with most texts: the original of many copies that resemble it
-more than each other.  The second is drawn anew for every sketch.  Members that
-no hub's group holds yet supply further hubs, one at a time, for as long as these
-find new links anywhere.
+their edit similarity, not just the words they share.
+
+Texts that agree on a sketch are candidates, together with those that these agree
+with.  Every two texts of such a group are compared: where they share enough labelled
+shingles at all, the two sequences are aligned inside the widest band that the wanted
+similarity allows.  Texts that are already connected need no alignment, so many copies of
+one text cost about one alignment each.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,30 +23,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.llm.words import ALNUM_LOWER, hashes, mix, slices
-from sparkeda.sources.workspace import run_dir
+from sparkeda.llm.similar import Measure, overlaps, similar_groups
+from sparkeda.llm.words import ALNUM_LOWER, hashes, mix, shingles
 
 SHINGLE_WORDS = 5
-# Sketches by the number of shingles they keep: many texts share two, few share four.
-SKETCHES = {2: 10, 4: 14}
-
-_SKETCHED = "id bigint, text_key binary, sketches array<bigint>, shingles binary"
-_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+# At a similarity of 0.8 two texts agree on a sketch with a chance of about 0.17, so
+# that one of ten thousand such pairs agrees on none.
+SKETCHES = 48
+# Shingles that a sketch keeps, for texts of at least and at most so many shingles.
+KEPT = ((4, 0, 40), (8, 32, None))
 
 
-def _labelled_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def labelled_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of all texts, labelled with their earlier occurrences in the
     text.  A text of one to four words is one shingle."""
-    counts = np.diff(bounds)
-    shingles = np.where(counts > 0, np.maximum(counts - SHINGLE_WORDS + 1, 1), 0)
-    starts = np.concatenate([[0], np.cumsum(shingles)])
-    owner = np.repeat(np.arange(len(counts)), shingles)
-    first = np.arange(starts[-1]) - starts[:-1][owner] + bounds[:-1][owner]
-    padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
-    out = np.zeros(len(first), np.uint64)
-    last = bounds[1:][owner]
-    for i in range(SHINGLE_WORDS):
-        out = out * np.uint64(0x100000001B3) + np.where(first + i < last, padded[first + i], np.uint64(0))
+    out, starts = shingles(words, bounds, SHINGLE_WORDS)
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     order = np.argsort(out, kind="stable")
     same = (out[order][1:] == out[order][:-1]) & (owner[order][1:] == owner[order][:-1])
     place = np.arange(len(out))
@@ -61,51 +48,48 @@ def _labelled_shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     return mix(out + earlier * np.uint64(0x9E3779B97F4A7C15)), starts
 
 
-def _smallest(labelled: np.ndarray, starts: np.ndarray, seed: int, keep: int) -> np.ndarray:
-    """One sketch of each (non-empty) text: a hash of its ``keep`` smallest
-    labelled shingles in text order."""
-    ranked = mix(labelled ^ mix(np.array([seed], np.uint64)))
-    counts, firsts = np.diff(starts), starts[:-1]
-    found = []
-    for _ in range(keep):
-        least = np.minimum.reduceat(ranked, firsts)
-        at = np.flatnonzero(ranked == np.repeat(least, counts))
-        at = at[np.searchsorted(at, firsts)]
-        found.append(np.where(least == _NONE, starts[-1], at))
-        ranked[at] = _NONE
-    out = np.full(len(firsts), seed, np.uint64)
-    values = np.append(labelled, np.uint64(0))
-    for at in np.sort(np.array(found), axis=0):
-        out = mix(out * np.uint64(31) + values[at])
-    return out
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        words, bounds = hashes(batch.column("text"), ALNUM_LOWER)
-        labelled, starts = _labelled_shingles(words, bounds)
-        full = np.flatnonzero(np.diff(bounds))
-        edges = np.append(starts[full], starts[-1])
-        sketches = [
-            _smallest(labelled, edges, keep * 1000 + i, keep).view(np.int64) if len(full) else np.zeros(0, np.int64)
-            for keep, times in SKETCHES.items() for i in range(times)
-        ]
-        spans = np.zeros(batch.num_rows + 1, np.int32)
-        spans[1:] = np.cumsum(np.where(np.diff(bounds) > 0, len(sketches), 0))
-        # Two bytes tell the shingles of two aligned texts apart well enough.
-        short, raw = labelled.astype(np.uint16), words.tobytes()
-        keys = [
-            xxhash.xxh3_128_digest(raw[8 * a : 8 * b] if b > a else b"\0" + (text.as_py() or "").encode())
-            for a, b, text in zip(bounds[:-1].tolist(), bounds[1:].tolist(), batch.column("text"))
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("id").cast(pa.int64()), pa.array(keys, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(spans), pa.array(np.column_stack(sketches).reshape(-1))),
-                pa.array([short[a:b].tobytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())], pa.binary()),
-            ],
-            names=["id", "text_key", "sketches", "shingles"],
-        )
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))[bounds])
+
+
+def _sketches(values: np.ndarray, counts: np.ndarray, keep: int) -> np.ndarray:
+    """All sketches (columns) of texts (rows) with ``counts`` labelled shingles."""
+    texts, owner = np.arange(len(counts) + 1), np.repeat(np.arange(len(counts)), counts)
+    # Three times the wanted shingles rank below this, so the rest needs no sorting.
+    share = np.where(counts > 4 * keep, 3 * keep / np.maximum(counts, 1), 1)
+    limit = np.repeat((share * float(2**63)).astype(np.uint64), counts)
+    out = []
+    for number in range(SKETCHES):
+        seed = mix(np.array([keep * 1000 + number], np.uint64))
+        ranked = mix(values ^ seed) >> np.uint64(1)
+        low = np.flatnonzero(ranked <= limit)
+        low = low[np.argsort((owner[low].astype(np.uint64) << np.uint64(40)) | (ranked[low] >> np.uint64(23)))]
+        place = np.arange(len(low)) - np.searchsorted(owner[low], texts)[owner[low]]
+        # Back to text order.
+        chosen = np.sort(low[place < keep])
+        edges = np.searchsorted(owner[chosen], texts)
+        place = (np.arange(len(chosen)) - edges[owner[chosen]]).astype(np.uint64)
+        out.append(mix(_sums(mix(values[chosen] + place * np.uint64(0x9E3779B97F4A7C15)), edges) + seed))
+    return np.column_stack(out)
+
+
+def _describe(column: pa.Array):
+    words, bounds = hashes(column, ALNUM_LOWER)
+    place = (np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.uint64)
+    same = mix(_sums(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), bounds))
+    for row in np.flatnonzero(np.diff(bounds) == 0):
+        same[row] = xxhash.xxh3_64_intdigest((column[int(row)].as_py() or "").encode())
+    values, starts = labelled_shingles(words, bounds)
+    counts, owners, found = np.diff(starts), [], []
+    for keep, least, most in KEPT:
+        rows = np.flatnonzero((counts >= max(least, 1)) & (counts <= (most or counts.max(initial=0))))
+        inside = np.zeros(len(counts), bool)
+        inside[rows] = True
+        found.append(_sketches(values[np.repeat(inside, counts)], counts[rows], keep).reshape(-1))
+        owners.append(np.repeat(rows, SKETCHES))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return counts, same, np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(counts) + 1))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -140,105 +124,36 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return aligned / (n + m - aligned) if aligned else 0.0
 
 
-def _verified(pairs: DataFrame, least: float) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (batch.column(n).to_pylist() for n in ("shingles", "hub_shingles"))
-            keep = [aligned_similarity(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16), least) >= least for a, b in zip(*sides)]
-            yield batch.select(["text_key", "hub"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.mapInArrow(verify, "text_key binary, hub binary")
-
-
-def _matches(texts: DataFrame, pairs: DataFrame, least: float, folder: str) -> DataFrame:
-    """Those pairs of a text and a hub, each once, that are similar enough."""
-    spark = texts.sparkSession
-    pairs.select(F.least("text_key", "hub").alias("text_key"), F.greatest("text_key", "hub").alias("hub")).distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select("text_key").union(pairs.select("hub")).distinct()
-    sequences = texts.select("text_key", "shingles").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
-    sequences.write.parquet(f"{folder}/sequences")
-    sequences = spark.read.parquet(f"{folder}/sequences")
-    both = pairs.join(sequences, "text_key").join(sequences.toDF("hub", "hub_shingles"), "hub")
-    _verified(both, least).write.parquet(f"{folder}/matches")
-    return spark.read.parquet(f"{folder}/matches")
-
-
-def _components(links: DataFrame, folder: str) -> DataFrame:
-    """The smallest key that each linked key reaches, by alternating large-star
-    and small-star steps; every step only takes minima over neighbours."""
-    spark = links.sparkSession
-
-    def stored(edges: DataFrame, step: int) -> tuple[DataFrame, tuple]:
-        edges.distinct().write.parquet(f"{folder}/links-{step}")
-        edges = spark.read.parquet(f"{folder}/links-{step}")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        return edges, tuple(state)
-
-    # a is always the larger end.
-    edges, state = stored(links.select(F.greatest("text_key", "hub").alias("a"), F.least("text_key", "hub").alias("b")), 0)
-    step = 0
-    while True:
-        both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(edges.join(least.select("a", "m"), "a").where("m = b").select("a", "b")).where("a > b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-        step += 1
-        edges, now = stored(small.where("a > b"), step)
-        if now == state:
-            return edges.select(F.col("a").alias("text_key"), F.col("b").alias("root"))
-        state = now
+def _measure(least: float) -> Measure:
+    def link(texts: list[np.ndarray], apart: np.ndarray):
+        sizes, shared = np.array([len(t) for t in texts]), overlaps(texts)
+        # Aligned shingles are shared ones, so no other pair can be similar enough.
+        close = np.triu(shared >= least * (sizes[:, None] + sizes - shared) - 1e-6) & apart
+        root = list(range(len(texts)))
+
+        def find(i: int) -> int:
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            return i
+
+        for i, j in zip(*(x.tolist() for x in np.nonzero(close))):
+            a, b = sorted((find(i), find(j)))
+            if a != b and aligned_similarity(texts[i], texts[j], least) >= least:
+                root[b] = a
+        return np.array([find(i) for i in range(len(texts))]), np.zeros(len(texts))
+
+    return Measure(_describe, lambda column: labelled_shingles(*hashes(column, ALNUM_LOWER)), link)
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """One row for each row of ``docs``: key, group_id (the smallest key of its
-    group), group_size (rows in the group) and n_links (other distinct texts
-    that this one was directly matched with).
+    group) and group_size (rows in the group).
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z
     in lower case.  Texts with the same words are one text; texts without words
     are the same only if equal, null counting as empty.  Two texts are linked if
-    their five-word shingles align to at least ``similarity``; groups are what
-    links connect.  ``key`` must be an integer column; rows with a null key are
+    their five-word shingles align to at least ``similarity``, which should not be below 0.8;
+    groups are what links connect.  ``key`` must be an integer column; rows with a null key are
     grouped too, but give their group no id unless all its keys are null.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near-copies")
-    docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(_sketch, _SKETCHED).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    sketches = texts.select("text_key", "sketches").dropDuplicates(["text_key"]).select("text_key", F.explode("sketches").alias("sketch"))
-    sizes = sketches.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = sketches.join(sizes, "sketch").groupBy("text_key").agg(F.sum("size").alias("reach"), F.collect_list("sketch").alias("sketches"))
-    shared.write.parquet(f"{folder}/shared")
-    members = spark.read.parquet(f"{folder}/shared").select("text_key", "reach", F.explode("sketches").alias("sketch"))
-    # The drawn hub follows the sketch's own order, so that a text meets
-    # different ones under different sketches.
-    members.groupBy("sketch").agg(
-        F.max(F.struct("reach", "text_key")).alias("central"), F.min(F.struct(F.xxhash64("sketch", "text_key").alias("order"), "text_key")).alias("drawn")
-    ).select("sketch", F.explode(F.array_distinct(F.array("central.text_key", "drawn.text_key"))).alias("hub")).write.parquet(f"{folder}/hubs")
-    hubs = spark.read.parquet(f"{folder}/hubs")
-    matches = found = _matches(texts, members.join(hubs, "sketch").where("text_key != hub"), similarity, f"{folder}/first")
-    roots, step = _components(found, f"{folder}/first"), 0
-    while not found.isEmpty():
-        step += 1
-        at = f"{folder}/further-{step}"
-        placed = members.join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
-        met = hubs.join(roots.withColumnRenamed("text_key", "hub"), "hub", "left").select("sketch", F.coalesce("root", "hub").alias("root"))
-        further = placed.join(met, ["sketch", "root"], "left_anti").groupBy("sketch").agg(F.max(F.struct("reach", "text_key", "root")).alias("next"))
-        further.select("sketch", F.col("next.text_key").alias("hub"), F.col("next.root").alias("hub_root")).write.parquet(f"{at}/hubs")
-        further = spark.read.parquet(f"{at}/hubs")
-        found = _matches(texts, placed.join(further, "sketch").where("root != hub_root"), similarity, at)
-        matches, hubs = matches.union(found), hubs.union(further.select("sketch", "hub"))
-        if not found.isEmpty():
-            roots = _components(roots.withColumnRenamed("root", "hub").union(found), at)
-
-    degree = matches.select("text_key").union(matches.select("hub")).groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links"))
-    members = (
-        texts.select("id", "text_key").join(roots, "text_key", "left").join(degree, "text_key", "left")
-        .select("id", F.coalesce("root", "text_key").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    groups = members.groupBy("root").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return members.join(groups, "root").select(F.col("id").alias(key), "group_id", "group_size", "n_links")
+    return similar_groups(docs, _measure(similarity), key, text).select(F.col("id").alias(key), "group_id", "group_size")
