@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_WORDS = 128
+# Words in a block, unless a source wants less than this many blocks.
+BLOCK_WORDS, LEAST_BLOCKS = 128, 16
 _NO_SOURCE = "\u0000none"
 _READING_SHARDS = """transform(sequence(0L, passes - if(cut > 0, 0, 1)),
     reading -> size(filter(_ends, upto -> upto <= reading * _blocks + _block)))"""
@@ -80,7 +81,7 @@ def shard_quotas(target: np.ndarray, blocks: int, most: np.ndarray, shards: int)
 
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), key: str = "doc_id", text: str = "text", source: str = "source",
-    limit: int = 3, shards: int = 24, block_words: int = BLOCK_WORDS, group_rows: int = 5_000, seed: int = 11,
+    limit: int = 3, shards: int = 24, group_rows: int = 5_000, seed: int = 11,
 ) -> DataFrame:
     """Add what the mix takes of each document.
 
@@ -91,7 +92,8 @@ def mix_sources(
     start in one more reading), taken (``passes * size + cut``) and reading_shards
     (for each reading the output shard whose quota holds its first block).  A
     document is never read more than ``limit`` times.  Every row comes back
-    once; columns of these names are replaced.
+    once; columns of these names are replaced.  A source's words differ from its target by
+    about two blocks at most; blocks are cut small enough for the smallest source.
 
     The driver holds one line for each source.  Positions within a source are
     summed over hash groups of about ``group_rows`` rows, so that a source with
@@ -110,6 +112,8 @@ def mix_sources(
     found = {r._source: r for r in totals}
     sizes = np.array([found[n].size for n in names], dtype=np.int64)
     wanted = targets(sizes, np.resize(np.array(weights, dtype=float), len(names)), limit)
+    smallest = min((t for t in wanted if t), default=BLOCK_WORDS)
+    block_words = int(min(BLOCK_WORDS, max(1, smallest // LEAST_BLOCKS)))
     whole = -(-sizes // block_words)
     quotas = shard_quotas(wanted, round(sizes.sum() / block_words), limit * whole, shards)
     quota = quotas.sum(axis=0)

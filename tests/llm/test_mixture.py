@@ -54,3 +54,11 @@ def test_odd_rows_and_mixed_texts(spark):
     whole = {r[1] for r in rows}
     assert all(t in whole or any(w and w.startswith(t) for w in whole) for t in texts.text)
     assert mixture.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_small_sources_get_their_share(spark):
+    # Texts made up for the test: three sources of 20 words beside a large one.
+    rows = [(i, "a b c d e", f"s{i % 3}") for i in range(12)] + [(100 + i, "w " * 50, "z") for i in range(200)]
+    found = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    by = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(by.taken - by.target) <= 0.15 * by.target).all() and by.target["s0"] == 60
