@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkeda.llm.words import slices
+from sparkeda.operators.quantiles import broadcast_if_small
 from sparkeda.sources.workspace import run_dir
 
 _DESCRIBED = "id bigint, text_id bigint, size bigint, same bigint, signatures array<bigint>"
@@ -181,7 +182,8 @@ def similar_groups(
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("same", "candidate", "blocks")), held], names=["same", "candidate", "blocks", "parts"])
 
     # A repeated row may find its text more than once; the comparison takes one.
-    chosen = members.select("same", "candidate", "blocks", F.col("id").alias("_id"), "text_id")
+    # Sent to the scan of the texts if small, so that these aren't shuffled.
+    chosen = broadcast_if_small(members.select("same", "candidate", "blocks", F.col("id").alias("_id"), "text_id"))
     texts_of = rows.join(chosen, (rows.text_id == chosen.text_id) & rows.id.eqNullSafe(chosen._id)).select("same", "candidate", "blocks", "text")
     texts_of.mapInArrow(parts, "same bigint, candidate bigint, blocks bigint, parts binary").write.parquet(f"{folder}/parts")
 
