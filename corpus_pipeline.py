@@ -18,7 +18,9 @@ from sparkeda.sources.workspace import run_dir
 
 def _with_row(docs: DataFrame) -> DataFrame:
     """Rows equal in every column share ``_row``; keys may repeat or be null."""
-    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+    columns = [F.col(c) for c in docs.columns]
+    # The hash passes over nulls, so it also takes where they are.
+    return docs.withColumn("_row", F.xxhash64(*columns, *(c.isNull() for c in columns)))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
