@@ -74,12 +74,11 @@ def connected_rows(linked: np.ndarray) -> np.ndarray:
     for first in range(len(linked)):
         if root[first] >= 0:
             continue
-        found = frontier = np.array([first])
+        frontier = np.array([first])
         root[first] = first
         while len(frontier):
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & (root < 0))
             root[frontier] = first
-            found = np.append(found, frontier)
     return root
 
 
