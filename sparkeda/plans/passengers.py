@@ -22,6 +22,7 @@ from sparkeda.operators.clean import (
     impute_mode,
     winsorize,
 )
+from sparkeda.operators.comparison import largest_gap
 from sparkeda.operators.correlation import corr_matrix
 from sparkeda.operators.distributions import box_stats, histogram
 from sparkeda.operators.grouped import (
@@ -33,6 +34,7 @@ from sparkeda.operators.grouped import (
     target_rate,
 )
 from sparkeda.operators.quantiles import median_by, quantiles_by
+from sparkeda.operators.regression import NoMaximumError, fit_logistic
 from sparkeda.sources import tables
 from sparkeda.sources.csv import read_csv, write_csv
 from sparkeda.sources.workspace import ensure_checkpoint_dir, run_dir
@@ -309,3 +311,44 @@ def describe_all(df: DataFrame, numeric_cols, label_cols) -> DataFrame:
 
 def passenger_describe_all(spark, data_dir):
     return describe_all(_clean(spark, data_dir), _DESCRIBE_NUMERIC, _DESCRIBE_LABELS)
+
+
+def age_imputation_comparison(spark, data_dir):
+    """What filling missing ages does to their distribution: by the median of the
+    class, and by that of all passengers."""
+    ensure_checkpoint_dir(spark)
+    ages = _p(spark, data_dir).select("pclass", "age")
+    filled = impute_group_median(ages, "age", "pclass", out="class_median")
+    filled = filled.withColumn("none", clean_double(filled, "age"))
+    filled = filled.transform(with_one_row, median_by(filled, F.col("none"), "_median"))
+    filled = filled.withColumn("overall_median", F.coalesce("none", "_median")).checkpoint(eager=True)
+    names = ["none", "class_median", "overall_median"]
+    entries = [F.struct(F.lit(n).alias("strategy"), F.col(n).alias("x"), F.when(F.col("none").isNotNull(), 1).otherwise(0).alias("stored")) for n in names]
+    long = filled.select(F.inline(F.array(*entries))).where("x is not null")
+    extra = [F.count("_x").alias("n"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std")]
+    stats = quantiles_by(long, "x", [0.25, 0.5, 0.75], ["q25", "median", "q75"], by=["strategy"], extra=extra)
+    # A stored age is never filled, so it has the same value under every strategy.
+    gaps = largest_gap(long.select("strategy", "x", F.lit(1).alias("one"), F.col("stored").alias("other")), ["strategy"])
+    every = spark.createDataFrame([(n,) for n in names], "strategy string")
+    return every.join(stats, "strategy", "left").join(gaps, "strategy", "left").select(
+        "strategy", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "q25", "median", "q75", "distance"
+    )
+
+
+def survival_effects(cleaned: DataFrame) -> DataFrame:
+    """The effect of sex, class, age, fare and family size on the log odds of
+    survival, each with the others held equal.  No rows if the data don't
+    determine the effects, for example where a factor separates the survivors."""
+    factors = ["female", "pclass", "age", "fare_capped", "family_size"]
+    female = F.when(F.col("sex") == "female", 1).when(F.col("sex") == "male", 0)
+    schema = "factor string, coefficient double, std_error double, odds_ratio double"
+    try:
+        model = fit_logistic(cleaned.withColumn("female", female), factors, "survived")
+    except NoMaximumError:
+        return cleaned.sparkSession.createDataFrame([], schema)
+    effects = zip([*factors, "intercept"], [*model.coefficients.tolist(), model.intercept], model.std_errors.tolist())
+    return cleaned.sparkSession.createDataFrame(list(effects), "factor string, coefficient double, std_error double").withColumn("odds_ratio", F.exp("coefficient"))
+
+
+def survival_factors(spark, data_dir):
+    return survival_effects(_clean(spark, data_dir))

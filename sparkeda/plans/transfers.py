@@ -18,6 +18,7 @@ from sparkeda.operators import numeric as num
 from sparkeda.operators import quality as q
 from sparkeda.operators import rows
 from sparkeda.operators.clean import drop_duplicates, log_transform_skewed, safe_log1p
+from sparkeda.operators.comparison import largest_gap
 from sparkeda.operators.correlation import corr_matrix, target_correlations
 from sparkeda.operators.distributions import (
     binned_kde,
@@ -591,3 +592,25 @@ def late_arrival_report(spark, data_dir):
         .groupBy("type", days.alias("days_late"))
         .agg(F.countDistinct("txn_id").alias("records"), F.count(F.lit(1)).alias("deliveries"))
     )
+
+
+def daily_drift_report(spark, data_dir):
+    """How far the amounts and balances of each day lie from those of the last day
+    before it that has rows."""
+    df = _t(spark, data_dir).withColumn("day", F.floor((F.col("step") - 1) / 24) + 1)
+    # As many rows as there are days.
+    order = Window.orderBy("day")
+    days = df.select("day").distinct().select("day", F.lag("day").over(order).alias("previous_day"), F.lead("day").over(order).alias("_next"))
+    days = broadcast_if_small(days)
+    values = num.numeric_long(df, MONEY_COLUMNS, ["day"]).where("x is not null").groupBy("column", "day", "x").agg(F.count(F.lit(1)).alias("n"))
+    # Each day's values count for that day, and for the next one as those before it.
+    sides = F.array(
+        F.struct("day", F.col("n").alias("n"), F.lit(0).alias("previous_n")), F.struct(F.col("_next").alias("day"), F.lit(0).alias("n"), F.col("n").alias("previous_n"))
+    )
+    counts = values.join(days, "day").select("column", "x", F.inline(sides)).where("day is not null")
+    gaps = largest_gap(counts, ["column", "day"], one="n", other="previous_n")
+    rows = days.where("previous_day is not null").select(F.explode(F.array(*map(F.lit, MONEY_COLUMNS))).alias("column"), "day", "previous_day")
+    none = F.lit(0).cast("bigint")
+    return rows.join(gaps, ["column", "day"], "left").select(
+        "column", "day", "previous_day", F.coalesce("n", none).alias("n"), F.coalesce("previous_n", none).alias("previous_n"), "distance"
+    )
