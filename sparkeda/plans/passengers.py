@@ -24,6 +24,7 @@ from sparkeda.operators.clean import (
 )
 from sparkeda.operators.comparison import largest_gap
 from sparkeda.operators.correlation import corr_matrix
+from sparkeda.operators.dependencies import determined_columns
 from sparkeda.operators.distributions import box_stats, histogram
 from sparkeda.operators.grouped import (
     group_median,
@@ -352,3 +353,11 @@ def survival_effects(cleaned: DataFrame) -> DataFrame:
 
 def survival_factors(spark, data_dir):
     return survival_effects(_clean(spark, data_dir))
+
+
+def redundant_columns(spark, data_dir):
+    """Columns that one or two others determine, the candidates for dropping."""
+    df = _p(spark, data_dir)
+    by = F.col("determined_by")
+    found = determined_columns(df, [c for c in df.columns if c != "passenger_id"])
+    return found.select("column", F.get(by, 0).alias("first"), F.get(by, 1).alias("second"), "combinations")

@@ -29,6 +29,7 @@ from sparkeda.operators.distributions import (
     with_density,
 )
 from sparkeda.operators.grouped import group_stats
+from sparkeda.operators.matching import close_pairs, latest_before
 from sparkeda.operators.quantiles import approx_quantiles_by, broadcast_if_small, quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.sources import tables
@@ -614,3 +615,29 @@ def daily_drift_report(spark, data_dir):
     return rows.join(gaps, ["column", "day"], "left").select(
         "column", "day", "previous_day", F.coalesce("n", none).alias("n"), F.coalesce("previous_n", none).alias("previous_n"), "distance"
     )
+
+
+def transfer_then_cash_out(spark, data_dir):
+    """Each cash-out with the transfer that reached its account last, at most a day before."""
+    df = cleaned(_t(spark, data_dir))
+    kind = F.upper(F.trim("type"))
+    paid = F.when(kind == "TRANSFER", F.struct("txn_id", "step", "amount", "isFraud"))
+    account = F.when(kind == "TRANSFER", F.col("nameDest")).otherwise(F.col("nameOrig"))
+    events = df.where(kind.isin("TRANSFER", "CASH_OUT")).select("txn_id", "step", "amount", "isFraud", account.alias("account"), paid.alias("paid"))
+    found = latest_before(events.where("account is not null"), "account", ["step", "txn_id"], "paid", "source")
+    hours = F.col("step") - F.col("source.step")
+    return found.where(F.col("paid").isNull() & (hours <= 24)).select(
+        F.col("txn_id").alias("cash_out_id"), F.col("source.txn_id").alias("transfer_id"), "account", hours.alias("hours"), F.col("source.amount").alias("transfer_amount"),
+        F.col("amount").alias("cash_out_amount"), F.col("source.isFraud").alias("transfer_fraud"), F.col("isFraud").alias("cash_out_fraud"),
+    )
+
+
+def resubmitted_transfers(spark, data_dir):
+    """Pairs of transfers of one sender and type within a day whose amounts differ by 1% at most."""
+    df = cleaned(_t(spark, data_dir)).select("txn_id", "step", "nameOrig", "nameDest", "amount", F.upper(F.trim("type")).alias("kind")).where("kind is not null")
+    pairs = close_pairs(df, ["nameOrig", "kind"], "step", "txn_id", "amount", within=24, share=0.01)
+    return pairs.select(
+        F.col("first.txn_id").alias("first_id"), F.col("second.txn_id").alias("second_id"), (F.col("second.step") - F.col("first.step")).alias("hours"),
+        F.col("first.amount").alias("first_amount"), F.col("second.amount").alias("second_amount"),
+        F.coalesce(F.col("first.nameDest") == F.col("second.nameDest"), F.lit(False)).alias("same_recipient"),
+    )
