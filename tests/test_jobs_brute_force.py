@@ -218,3 +218,49 @@ def test_sender_balance_chain_small_rows(spark, tmp_path):
     assert sorted(got) == sorted(want)
     assert ("A", 3, 2, 5.0) in got
     assert not [g for g in got if g[0] in ("B", "C")]
+
+
+MONEY = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+
+
+def log1p(x):
+    return np.log1p(x.where(x > -1))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_transfer_log_features(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    t = raw(spark, d, "transfers")
+    got = transfers.transfer_log_features(spark, d).toPandas()
+    assert list(got.columns) == ["txn_id", *MONEY, *[f"{c}_log1p" for c in MONEY]] and len(got) == len(t)
+    want = t[["txn_id", *MONEY]].assign(**{f"{c}_log1p": log1p(t[c]) if t[c].skew() > 2 else np.nan for c in MONEY})
+    order = ["txn_id", *MONEY]
+    a, b = (f.sort_values(order).to_numpy(float) for f in (got, want))
+    assert np.allclose(a, b, equal_nan=True) and np.isfinite(b[:, 6:]).any()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_log_transform_effect(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    t = raw(spark, d, "transfers")
+    got = transfers.log_transform_effect(spark, d).toPandas().set_index("column")
+    columns = ["step", *MONEY, "isFraud", "isFlaggedFraud"]
+    want = {c: (t[c].astype(float), log1p(t[c].astype(float))) for c in columns if t[c].astype(float).skew() > 2}
+    assert set(got.index) == set(want) and want
+    for c, (before, after) in want.items():
+        numbers = [f(x) for x in (before, after) for f in (pd.Series.mean, pd.Series.median, pd.Series.skew)]
+        assert np.allclose(got.loc[c].iloc[:6].astype(float), numbers)
+        assert got.loc[c, "improved"] == (abs(numbers[5]) < abs(numbers[2])) or np.isclose(abs(numbers[5]), abs(numbers[2]))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_passenger_null_map(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    p = raw(spark, d, "passengers")
+    edges = np.linspace(p.passenger_id.min(), p.passenger_id.max(), 101)
+    bucket = np.clip(np.searchsorted(edges, p.passenger_id, side="right") - 1, 0, 99)
+    want = p.drop(columns="passenger_id").isna().groupby(bucket).agg(["size", "mean"])
+    got = passengers.passenger_null_map(spark, d).toPandas()
+    assert len(got) == len(want) * 15
+    for r in got.itertuples():
+        assert r.rows == want.loc[r.bucket, (r.column, "size")] and np.isclose(r.null_share, want.loc[r.bucket, (r.column, "mean")])
