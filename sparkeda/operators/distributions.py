@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 # Beyond 40 bandwidths exp(-z^2/2) underflows to exactly 0.0 in doubles, so
 # skipping those grid points changes no bit of the result.
 _KERNEL_REACH = 40.0
+# Values are summed up in cells of h / 16.  There 16 terms of each kernel's series leave
+# out less than 1e-10 of it, even at the far end of its reach.
+_CELLS = 16
+_TERMS = 16
 
 
 def _grid(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,10 +129,11 @@ def kde(
     ``by`` (s the sample standard deviation).  The grid has ``points`` evenly
     spaced values from the minimum to the maximum of ``grid_by`` (default: the
     group itself), widened by ``pad * h``.  density(g) = sum exp(-z^2/2) /
-    (n h sqrt(2 pi)) with z = (g - x) / h.  Equal values are counted first and
-    visit the grid once.  Each value only visits grid points within 40
-    bandwidths (all others add exactly 0), and the sums are combined map-side
-    per grid point.  Groups with n < 2 or h = 0 give no rows.
+    (n h sqrt(2 pi)) with z = (g - x) / h.  Kernels are expanded in a series around
+    the middle of small cells (the fast Gauss transform), so one scan adds up a few
+    sums for each cell, and only cells visit the grid points within 40 bandwidths (all
+    others add exactly 0).  The result is within 1e-10 of the plain sum, relative to it.
+    Groups with n < 2 or h = 0 give no rows.
 
     Returns (by..., point, x, density, _n)."""
     by = list(by)
@@ -143,16 +149,21 @@ def kde(
         params = _join_groups(bw, g, grid_by)
     k = points - 1
     params = params.select(*by, "_n", "_h", "_g0", "_g1").withColumn("_step", (F.col("_g1") - F.col("_g0")) / k)
-    values = long.where(x.isNotNull()).groupBy(*by, x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    rows = _join_groups(values, broadcast_if_small(params) if by else params, by)
+    rows = _join_groups(long.where(x.isNotNull()).select(*by, x.alias("_v")), broadcast_if_small(params) if by else params, by)
+    # Distances are counted in bandwidths.
+    cell = F.floor((F.col("_v") - F.col("_g0")) / F.col("_h") * _CELLS)
+    centre = F.col("_g0") + (F.col("_cell") + 0.5) * F.col("_h") / _CELLS
+    rows = rows.withColumn("_cell", cell).withColumn("_d", (F.col("_v") - centre) / F.col("_h"))
+    terms = [F.sum(F.exp(F.col("_d") * F.col("_d") / -2) * F.pow("_d", F.lit(i)) / math.factorial(i)).alias(f"_t{i}") for i in range(_TERMS)]
+    cells = rows.groupBy(*by, "_h", "_g0", "_g1", "_step", "_cell").agg(*terms).withColumn("_v", centre)
     reach = _KERNEL_REACH * F.col("_h")
     lo_i = F.greatest(F.lit(0), F.ceil((F.col("_v") - reach - F.col("_g0")) / F.col("_step")).cast("int"))
     hi_i = F.least(F.lit(k), F.floor((F.col("_v") + reach - F.col("_g0")) / F.col("_step")).cast("int"))
     span = F.when(F.col("_step") > 0, F.when(lo_i <= hi_i, F.sequence(lo_i, hi_i))).otherwise(F.sequence(F.lit(0), F.lit(k)))
-    pts = rows.select(*by, "_v", "_c", "_h", "_g0", "_g1", F.explode(span).alias("point"))
-    gx = edge(F.col("point"), F.col("_g0"), F.col("_g1"), k)
-    z = (gx - F.col("_v")) / F.col("_h")
-    sums = pts.groupBy(*by, "point").agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_sum"))
+    pts = cells.withColumn("point", F.explode(span))
+    pts = pts.withColumn("_z", (edge(F.col("point"), F.col("_g0"), F.col("_g1"), k) - F.col("_v")) / F.col("_h"))
+    series = reduce(lambda total, i: total * F.col("_z") + F.col(f"_t{i}"), reversed(range(_TERMS)), F.lit(0.0))
+    sums = pts.groupBy(*by, "point").agg(F.sum(F.exp(F.col("_z") * F.col("_z") / -2) * series).alias("_sum"))
     grid = params.select(*by, "_n", "_h", "_g0", "_g1", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("point"))
     out = _join_groups(grid, sums, [*by, "point"], "left")
     dens = F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * _SQRT_2PI)

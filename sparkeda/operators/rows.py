@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkeda.functions.expr import ColumnLike, clean, is_float_type
 from sparkeda.operators.quantiles import _join_groups, broadcast_if_small
 from sparkeda.operators.ranking import positions
+from sparkeda.sources.workspace import ensure_checkpoint_dir
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -212,10 +213,14 @@ def sample_n(df: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
     # Hashes skip nulls, so where they are is hashed as well.
     gaps = F.array(*[F.col(c).isNull() for c in df.columns])
     rows = df.withColumns({name: F.xxhash64(F.lit(name), gaps, *df.columns) for name in ("_a", "_b")})
-    draws, cut = _copy_draws(rows, seed), _cutoff(n, total)
-    while cut < 1.0 and draws.where(F.col("_u") < cut).count() < n:
+    ensure_checkpoint_dir(df.sparkSession)
+    cut = _cutoff(n, total)
+    below = lambda: _copy_draws(rows, seed).where(F.col("_u") < cut).checkpoint(eager=True)
+    draws = below()
+    while cut < 1.0 and draws.count() < n:
         cut = min(1.0, 2 * cut)
-    chosen = draws.where(F.col("_u") < cut).orderBy("_u", "_a", "_b").limit(n).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_times"))
+        draws = below()
+    chosen = draws.orderBy("_u", "_a", "_b").limit(n).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_times"))
     found = rows.join(broadcast_if_small(chosen), ["_a", "_b"]).dropDuplicates(["_a", "_b"])
     return found.select(*df.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_times"))).alias("_copy")).drop("_copy")
 

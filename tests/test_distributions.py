@@ -117,3 +117,16 @@ def test_pair_grid_counts(spark, data_root):
         for _, row in got.iterrows():
             assert h[row.bin_a, row.bin_b] == row["count"]
     assert total == len(sub)
+
+
+def test_kde_of_two_far_groups_keeps_its_tails(spark):
+    # Values made up for the test: repeated, skewed, and one group of equal values.
+    rng = np.random.default_rng(5)
+    groups = {"a": np.round(np.exp(rng.normal(3, 2, 3000)), 1), "b": rng.normal(1e6, 3, 400), "c": np.full(9, 2.0)}
+    frame = spark.createDataFrame([(g, float(v)) for g, x in groups.items() for v in x] + [("a", None)], "g string, x double")
+    out = distributions.kde(frame, ["g"], points=100, pad=2.0).toPandas()
+    assert set(out.g) == {"a", "b"}
+    for name, got in out.sort_values("point").groupby("g"):
+        x = groups[name]
+        want = _kde(x, got["x"].to_numpy(), x.std(ddof=1) * len(x) ** -0.2)
+        assert np.allclose(got["density"], want, rtol=1e-8, atol=1e-300)
