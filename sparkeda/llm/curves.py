@@ -14,6 +14,7 @@ smallest that holds the wanted share of them on some curve.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -166,7 +167,12 @@ def nearest_neighbours(
     visits = placed.join(asked, "rep", "left_semi").withColumn(
         "block", F.explode(F.sequence(block(F.greatest(F.col("rank") - reach, F.lit(0))), block(F.col("rank") + reach)))
     )
-    members = placed.withColumn("block", block(F.col("rank")))
+    # Wide windows bring many queries to a block; they are dealt to as many tasks as
+    # keep about ``block_rows`` of them in each, and the block's rows go to all of these.
+    expected = asked.count() / max(groups.count(), 1) * (2 * reach + block_rows)
+    parts = max(math.ceil(expected / block_rows), 1)
+    visits = visits.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int"))
+    members = placed.withColumn("block", block(F.col("rank"))).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     both = members.withColumn("asks", F.lit(False)).unionByName(visits.withColumn("asks", F.lit(True)))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -184,7 +190,7 @@ def nearest_neighbours(
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, names=["rep", "found", "score"])
 
-    compared = both.groupBy("curve", "block").applyInArrow(compare, "rep bigint, found bigint, score double").distinct()
+    compared = both.groupBy("curve", "block", "part").applyInArrow(compare, "rep bigint, found bigint, score double").distinct()
     best = Window.partitionBy("rep").orderBy(F.desc("score"), "found")
     merged = compared.withColumn("n", F.row_number().over(best)).where(F.col("n") <= neighbours + 1)
     answers = (

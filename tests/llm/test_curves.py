@@ -37,3 +37,10 @@ def test_odd_rows(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {10: [1, 2, 3, 4, 5], 20: [1, 2, 3, 4, 5], 30: [1, 2, 3, 4, 5], 60: [1, 2, 3, 4, 5]}
     assert curves.nearest_neighbours(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_block_size_changes_no_answer(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").where("vec_id < 700")
+    answers = [sorted(curves.nearest_neighbours(table, F.lit(True), block_rows=rows).collect()) for rows in (4096, 50)]
+    assert len(answers[0]) == 5 * table.count()
+    assert [r[:3] for r in answers[0]] == [r[:3] for r in answers[1]]
