@@ -34,7 +34,7 @@ from sparkeda.operators.quantiles import approx_quantiles_by, broadcast_if_small
 from sparkeda.operators.ranking import positions
 from sparkeda.sources import tables
 from sparkeda.sources.tables import MONEY_COLUMNS, TRANSFER_NUMERIC, TRANSFER_TEXT
-from sparkeda.sources.workspace import ensure_checkpoint_dir, run_dir
+from sparkeda.sources.workspace import ensure_checkpoint_dir, run_dir, write_reports
 
 # Rows equal in txn_id are copies of one record, so duplicates are found by
 # shuffling the id alone.
@@ -388,18 +388,13 @@ def violation_rows(df: DataFrame, rules: dict) -> DataFrame:
     return df.where(any_rule).select("*", F.explode(names).alias("rule"))
 
 
-def write_reports(reports: dict, out_dir: str) -> None:
-    for name, frame in reports.items():
-        frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-
-
 def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
     """Audit and clean a transfers table, writing every report below
     ``out_dir``, and return the cleaned table read back from storage.
 
-    Order: quality summary of the raw table; violation rows (one table
-    partitioned by rule, from one scan); cleaning
-    (duplicates, then impossible negatives); profiles of the written clean
+    Order: quality summary of the raw table and, beside it, cleaning (duplicates,
+    then impossible negatives); violation rows (one table partitioned by rule,
+    from one scan); profiles of the written clean
     table, so they read the stored copy instead of recomputing the cleaning.
     """
     spark = df.sparkSession
@@ -409,11 +404,11 @@ def run_transfer_audit(df: DataFrame, out_dir: str) -> DataFrame:
             "quality_summary": q.quality_summary(
                 df, MONEY_COLUMNS, ["oldbalanceOrg", "newbalanceOrig"], q.mismatch_predicate(df), key=KEY
             ),
+            "clean": cleaned(df),
         },
         out_dir,
     )
     violation_rows(df, rules).write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/violations")
-    cleaned(df).write.mode("overwrite").parquet(f"{out_dir}/clean")
     clean_df = tables.mark_categorical(spark.read.parquet(f"{out_dir}/clean"), "type")
     long_money = num.numeric_long(clean_df, MONEY_COLUMNS)
     # Moments and quartiles of the clean table, computed once for both reports.

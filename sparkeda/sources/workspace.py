@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -52,3 +54,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; nothing else writes there."""
     return f"{checkpoint_root(spark)}/sparkeda/{job}/{uuid.uuid4().hex}"
+
+
+def write_reports(reports: Mapping[str, DataFrame], out_dir: str, at_once: int = 4) -> None:
+    """Write each table below ``out_dir`` under its name.  A few are written at the same
+    time, so that the last tasks of one leave no executor idle."""
+
+    def write(name: str) -> None:
+        reports[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        # Reading the results raises the error of a table that couldn't be written.
+        list(pool.map(write, reports))
