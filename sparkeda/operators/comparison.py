@@ -14,24 +14,29 @@ from pyspark.sql import functions as F
 
 from sparkeda.functions.expr import safe_div
 from sparkeda.operators.quantiles import broadcast_if_small
-from sparkeda.sources.workspace import ensure_checkpoint_dir
+from sparkeda.sources.workspace import run_dir, tasks_for
 
 
 def largest_gap(counts: DataFrame, by: Sequence[str], value: str = "x", one: str = "one", other: str = "other") -> DataFrame:
     """``by``, the number of values on either side (``one`` and ``other``) and their
     ``distance``, which is null if a side has no values.
 
-    ``counts`` says how often each value occurs on the one and the other side; a
-    value may have several rows.  Columns of ``by`` and the values must not be null.
+    ``counts`` says how often each value occurs on the one and the other side.  A
+    value may have several rows, but one task reads them all, so frequent values
+    should be counted before.  Columns of ``by`` and the values must not be null.
 
-    The values are sorted across the cluster.  Each range of the sort adds up its own
-    rows, and starts from the sums of the ranges before it, so no group has to fit
-    one task.
+    The values are sorted across the cluster into ranges of bounded size.  Each
+    range adds up its own rows, and starts from the sums of the ranges before it,
+    so no group has to fit one task.
     """
-    ensure_checkpoint_dir(counts.sparkSession)
-    by = list(by)
-    totals = counts.groupBy(*by, value).agg(F.sum(one).alias("_one"), F.sum(other).alias("_other"))
-    ranges = totals.orderBy(*by, value).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    spark, by = counts.sparkSession, list(by)
+    folder = run_dir(spark, "value-ranges")
+    counts.select(*by, value, F.col(one).alias("_one"), F.col(other).alias("_other")).write.parquet(f"{folder}/counts")
+    stored = spark.read.parquet(f"{folder}/counts")
+    tasks = tasks_for(spark, stored.count())
+    # Stored, as another run of the sort might draw other limits.
+    stored.repartitionByRange(tasks, *by, value).withColumn("_range", F.spark_partition_id()).write.parquet(f"{folder}/ranges")
+    ranges = spark.read.parquet(f"{folder}/ranges")
     sums = ranges.groupBy(*by, "_range").agg(F.sum("_one").alias("_one"), F.sum("_other").alias("_other"))
     # One row for each range that a group reaches into.
     group = Window.partitionBy(*by)
@@ -41,7 +46,9 @@ def largest_gap(counts: DataFrame, by: Sequence[str], value: str = "x", one: str
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_one", "_other")],
         *[F.sum(c).over(group).alias(f"{c}_all") for c in ("_one", "_other")],
     )
-    upto = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    share = [safe_div(F.col(f"{c}_before") + F.sum(c).over(upto), F.col(f"{c}_all")) for c in ("_one", "_other")]
-    gaps = ranges.join(broadcast_if_small(starts), [*by, "_range"]).select(*by, "_one_all", "_other_all", F.abs(share[0] - share[1]).alias("_gap"))
+    # Rows of the same value count together.
+    upto = Window.partitionBy(*by, "_range").orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranges.repartitionByRange(tasks, "_range").select(*by, "_range", *[F.sum(c).over(upto).alias(c) for c in ("_one", "_other")])
+    share = [safe_div(F.col(f"{c}_before") + F.col(c), F.col(f"{c}_all")) for c in ("_one", "_other")]
+    gaps = running.join(broadcast_if_small(starts), [*by, "_range"]).select(*by, "_one_all", "_other_all", F.abs(share[0] - share[1]).alias("_gap"))
     return gaps.groupBy(*by).agg(F.max("_one_all").alias(one), F.max("_other_all").alias(other), F.max("_gap").alias("distance"))

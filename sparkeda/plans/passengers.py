@@ -329,7 +329,8 @@ def age_imputation_comparison(spark, data_dir):
     extra = [F.count("_x").alias("n"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std")]
     stats = quantiles_by(long, "x", [0.25, 0.5, 0.75], ["q25", "median", "q75"], by=["strategy"], extra=extra)
     # A stored age is never filled, so it has the same value under every strategy.
-    gaps = largest_gap(long.select("strategy", "x", F.lit(1).alias("one"), F.col("stored").alias("other")), ["strategy"])
+    counts = long.groupBy("strategy", "x").agg(F.count(F.lit(1)).alias("one"), F.sum("stored").alias("other"))
+    gaps = largest_gap(counts, ["strategy"])
     every = spark.createDataFrame([(n,) for n in names], "strategy string")
     return every.join(stats, "strategy", "left").join(gaps, "strategy", "left").select(
         "strategy", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "std", "q25", "median", "q75", "distance"

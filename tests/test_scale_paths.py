@@ -7,10 +7,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sparkeda.operators.comparison import largest_gap
 from sparkeda.operators.quantiles import quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.operators.rows import sample_n, sample_per_group
 from sparkeda.plans import measurements, transfers
+from sparkeda.sources import workspace
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 NAMES = [f"p{i}" for i in range(len(PROBS))]
@@ -121,3 +123,16 @@ def test_group_statistics_joined_without_broadcast(spark, data_root, monkeypatch
     shuffled = [_rows(job()) for job in jobs]
     assert broadcast == shuffled
     assert all(broadcast)
+
+
+def test_gap_sorts_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 100)
+    monkeypatch.setattr(workspace, "checkpoint_root", lambda spark: str(tmp_path))
+    values = spark.range(4000).select(F.lit("a").alias("g"), F.floor(F.col("id") / 2).cast("double").alias("x"), (F.col("id") % 2).alias("one"), (F.col("id") % 3).alias("other"))
+    found = largest_gap(values, ["g"]).first()
+    sums = values.toPandas().groupby("x")[["one", "other"]].sum().cumsum()
+    shares = sums / sums.iloc[-1]
+    assert (found.one, found.other) == tuple(sums.iloc[-1])
+    assert found.distance == pytest.approx((shares.one - shares.other).abs().max())
+    ranges = spark.read.parquet(str(tmp_path / "sparkeda/value-ranges/*/ranges"))
+    assert ranges.groupBy("_range").count().agg(F.max("count")).first()[0] < 400
