@@ -9,7 +9,7 @@ that land on an edge go to the same bin NumPy picks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,15 @@ def bin_index(x: Column, first: Column, last: Column, k: Column | int) -> Column
         (down < k - 1) & (x >= edge(down + 1, first, last, k)), down + 1
     ).otherwise(down)
     return F.when((x >= first) & (x <= last), up)
+
+
+def with_bin(df: DataFrame, name: str, x: Column, first: Column, last: Column, k: Column) -> DataFrame:
+    """``df`` with :func:`bin_index` as a column, for tables with many rows.  Each step is a
+    column of its own, so that a row computes it once and not wherever it is used."""
+    guess, down = F.col("_guess"), F.col("_down")
+    return (
+        df.withColumn("_guess", F.least(F.floor(F.try_divide(x - first, last - first) * k.cast("double")).cast("int"), (k - 1).cast("int")))
+        .withColumn("_down", F.when(x < edge(guess, first, last, k), guess - 1).otherwise(guess))
+        .withColumn(name, F.when((x >= first) & (x <= last), F.when((down < k - 1) & (x >= edge(down + 1, first, last, k)), down + 1).otherwise(down)))
+        .drop("_guess", "_down")
+    )

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkeda.functions.bins import bin_index, edge, widened_range
+from sparkeda.functions.bins import bin_index, edge, widened_range, with_bin
 from sparkeda.functions.expr import clean_double, count_where, with_one_row
 from sparkeda.operators.quantiles import _join_groups, broadcast_if_small, quantiles_by
 
@@ -52,9 +52,9 @@ def _bin_counts(
     by, edge_keys = list(by), list(edge_keys)
     if edge_keys:
         edges = broadcast_if_small(edges)
-    tagged = _join_groups(long.where(F.col(value).isNotNull()), edges, edge_keys)
-    tagged = tagged.withColumn("bin", bin_index(F.col(value), F.col("_first"), F.col("_last"), F.col("_k")))
-    counts = tagged.where(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    tagged = _join_groups(long.where(F.col(value).isNotNull()), edges, edge_keys).where(F.col(value).between(F.col("_first"), F.col("_last")))
+    tagged = with_bin(tagged, "bin", F.col(value), F.col("_first"), F.col("_last"), F.col("_k"))
+    counts = tagged.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
     full = _grid(_join_groups(groups, edges, edge_keys), by) if edge_keys != by else _grid(edges, by)
     out = _join_groups(full, counts, [*by, "bin"], "left")
     return out.withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("bigint"))

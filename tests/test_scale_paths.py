@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sparkeda.operators.comparison import largest_gap
+from sparkeda.operators.distributions import histogram
 from sparkeda.operators.quantiles import quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.operators.rows import sample_n, sample_per_group
@@ -125,6 +126,10 @@ def test_group_statistics_joined_without_broadcast(spark, data_root, monkeypatch
     assert all(broadcast)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gap_sorts_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "TASK_ROWS", 100)
     monkeypatch.setattr(workspace, "checkpoint_root", lambda spark: str(tmp_path))
@@ -136,3 +141,8 @@ def test_gap_sorts_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
     assert found.distance == pytest.approx((shares.one - shares.other).abs().max())
     ranges = spark.read.parquet(str(tmp_path / "sparkeda/value-ranges/*/ranges"))
     assert ranges.groupBy("_range").count().agg(F.max("count")).first()[0] < 400
+
+
+def test_histogram_computes_each_bin_once(spark):
+    plan = plan_of(histogram(spark.range(100).select(F.col("id").cast("double").alias("x")), 10))
+    assert plan.count("FLOOR(") == 1
