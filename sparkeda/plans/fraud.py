@@ -14,7 +14,7 @@ from sparkeda.operators.rules import telling_rules
 from sparkeda.operators.trails import reached_accounts
 from sparkeda.plans.transfers import cleaned
 from sparkeda.sources import tables
-from sparkeda.sources.workspace import ensure_checkpoint_dir
+from sparkeda.sources.workspace import ensure_checkpoint_dir, tasks_for
 
 RULE_ATTRIBUTES = ["type", "hour", "amount_digits", "emptied", "recipient_empty", "mismatch"]
 
@@ -55,7 +55,8 @@ def transfer_history_features(spark, data_dir):
     df = _cleaned(spark, data_dir).select("txn_id", "step", "isFraud", "amount", "nameOrig", "nameDest").checkpoint(eager=True)
     senders = activity_before(df, "nameOrig", "step", "amount", within=24).withColumnsRenamed({"recent_count": "sender_count", "recent_amount": "sender_amount"})
     received = df.where("nameDest is not null")
-    meetings = received.select("nameOrig", "nameDest", "step").distinct()
+    # The meetings of two accounts are sorted in parts whose size doesn't grow with the table.
+    meetings = received.select("nameOrig", "nameDest", "step").distinct().repartition(tasks_for(spark, df.count()), "nameOrig", "nameDest")
     recipients = activity_before(received, "nameDest", "step", "amount", within=24).select(
         "nameDest", "step", F.col("recent_count").alias("recipient_count"), F.col("recent_amount").alias("recipient_amount")
     ).join(partners_before(meetings, "nameDest", "nameOrig", "step", within=24), ["nameDest", "step"])

@@ -1,6 +1,8 @@
 """The paths built for very large inputs, forced on small data: bracketed
 exact quantiles, distributed positions, hash-draw samples."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,7 +14,7 @@ from sparkeda.operators.distributions import histogram
 from sparkeda.operators.quantiles import quantiles_by
 from sparkeda.operators.ranking import positions
 from sparkeda.operators.rows import sample_n, sample_per_group
-from sparkeda.plans import measurements, transfers
+from sparkeda.plans import fraud, measurements, transfers
 from sparkeda.sources import workspace
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -146,3 +148,15 @@ def test_gap_sorts_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
 def test_histogram_computes_each_bin_once(spark):
     plan = plan_of(histogram(spark.range(100).select(F.col("id").cast("double").alias("x")), 10))
     assert plan.count("FLOOR(") == 1
+
+
+def test_history_sorts_meetings_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 10)
+    money = [F.lit(1.0).alias(c) for c in transfers.MONEY_COLUMNS]
+    spark.range(370).select(
+        F.col("id").alias("txn_id"), (F.col("id") % 50 + 1).alias("step"), F.lit("PAYMENT").alias("type"), *money, F.concat(F.lit("C"), F.col("id") % 20).alias("nameOrig"),
+        F.concat(F.lit("M"), F.col("id") % 7).alias("nameDest"), F.lit(0).cast("tinyint").alias("isFraud"), F.lit(0).cast("tinyint").alias("isFlaggedFraud"),
+    ).write.parquet(f"{tmp_path}/transfers.parquet")
+    found = fraud.transfer_history_features(spark, str(tmp_path))
+    assert re.search(r"hashpartitioning\(nameOrig#\d+, nameDest#\d+, 37\)", plan_of(found))
+    assert found.count() == 370
