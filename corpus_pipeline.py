@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkeda.llm import jobs, mixture, near_copies, phrases, quality, shards
+from sparkeda.operators.quantiles import broadcast_if_small
 from sparkeda.sources.tables import table_path
 from sparkeda.sources.workspace import run_dir
 
@@ -23,6 +24,13 @@ def _with_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.xxhash64(*columns, *(c.isNull() for c in columns)))
 
 
+def _stored(marks: DataFrame, name: str) -> DataFrame:
+    """Marks of single rows, sent to the scan of the texts if they are small."""
+    path = run_dir(marks.sparkSession, name)
+    marks.write.parquet(path)
+    return broadcast_if_small(marks.sparkSession.read.parquet(path), stored=True)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the folder's labels, doesn't reject."""
     model = quality.fit_quality(docs, jobs.training_labels(spark, sf_dir))
@@ -32,8 +40,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of exact and near copies."""
     rows = _with_row(docs)
-    kept = near_copies.near_copy_groups(rows, key="_row").where(F.col("_row") == F.col("group_id")).select("_row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    groups = near_copies.near_copy_groups(rows, key="_row").groupBy("_row", (F.col("_row") == F.col("group_id")).alias("first")).count()
+    # Only rows that come more than once are shuffled; all others stay or go where they are read.
+    marked = _stored(groups.where("not first or count > 1"), "copies")
+    repeated = rows.join(marked.where("first"), "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(marked, "_row", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     phrases.build_index(rows, path, key="_row")
     windows = phrases.test_windows(spark.read.parquet(table_path(sf_dir, "benchmark")))
     found = phrases.find_phrases(spark, path, windows).where(phrases.contaminated()).select(F.col("key").alias("_row"))
-    return rows.join(found, "_row", "left_anti").select(*docs.columns)
+    return rows.join(_stored(found, "contaminated"), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkeda.llm.words import ALNUM_LOWER, hashes, slices
+from sparkeda.llm.words import ALNUM_LOWER, SMALL_SLICE, hashes, slices
 
 SEGMENT_WORDS = 1 << 20
 
@@ -45,8 +45,10 @@ class Windows:
 
 def _segment(keys: list[pa.Array], words: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
     tokens = np.concatenate(words)
+    words.clear()
     order = np.argsort(tokens, kind="stable").astype(np.int32)
     ordered = tokens[order]
+    del tokens
     firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
     bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
     all_keys = pa.concat_arrays(keys)
@@ -68,7 +70,7 @@ def build_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, words, counts, size = [], [], [], 0
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SMALL_SLICE):
             found, bounds = hashes(batch.column(text), ALNUM_LOWER)
             keys.append(batch.column(key).cast(pa.int64()))
             words.append(found)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkeda.llm.words import slices
+from sparkeda.llm.words import SMALL_SLICE, slices
 from sparkeda.operators.quantiles import broadcast_if_small
 from sparkeda.sources.workspace import run_dir
 
@@ -160,7 +160,7 @@ def similar_groups(
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE):
             sizes, same, signatures, bounds = measure.describe(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(signatures.view(np.int64)))
             columns = [batch.column("id"), batch.column("text_id"), pa.array(sizes), pa.array(same.view(np.int64), mask=(sizes == 0) & measure.lonely), lists]
@@ -175,7 +175,7 @@ def similar_groups(
     members = members.join(large, "candidate", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE):
             values, bounds = measure.parts(batch.column("text"))
             held = pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("same", "candidate", "blocks")), held], names=["same", "candidate", "blocks", "parts"])

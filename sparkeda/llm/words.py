@@ -15,7 +15,10 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
+# Bytes of text to take at once where the arrays of all words take many times as much.  A
+# Python worker keeps the memory of its largest arrays for later tasks.
+SMALL_SLICE = 1 << 19
 
 
 def _byte_table(separators: Iterable[int], fold: bool) -> np.ndarray:

@@ -25,3 +25,24 @@ def test_odd_rows(spark, data_root):
             kept = stage(spark, rows, folder)
             assert kept.columns[: len(docs.columns)] == docs.columns, name
             kept.toPandas()
+
+
+def test_texts_are_not_shuffled_to_drop_some(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for stage in (corpus_pipeline.keep_one_of_copies, corpus_pipeline.drop_contaminated):
+            plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_one_of_each_repeated_row_stays(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60).localCheckpoint()
+    once = corpus_pipeline.keep_one_of_copies(spark, docs, folder).toPandas()
+    twice = corpus_pipeline.keep_one_of_copies(spark, docs.unionByName(docs.limit(30)), folder).toPandas()
+    assert len(once) and sorted(once.doc_id) == sorted(twice.doc_id)

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +39,13 @@ def test_slices_keep_every_row():
     parts = list(words.slices([batch], "text", 100))
     assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
     assert len(parts) > 10
+
+
+def test_a_short_column_takes_little_memory():
+    column = pa.array(["some words of a text " * 100] * 250)
+    words._powers.cache_clear()
+    tracemalloc.start()
+    words.hashes(column, words.SPACED)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * column.nbytes
