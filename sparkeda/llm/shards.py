@@ -121,6 +121,9 @@ def shuffle_into_shards(
             out[rows] = dealt(key)[place.to_numpy()[rows]]
         return pd.Series(out)
 
+    # Else the null check of the join below runs it again, in a second worker for each task.
+    shard_of = shard_of.asNondeterministic()
+
     # The second permutation: rows of a shard are put in the order of a random
     # number, sorted in ranges of about sort_rows rows.
     ranges = max(1, total // shards // sort_rows)

@@ -41,3 +41,10 @@ def test_odd_rows(spark):
     _check(found, 46, 5)
     assert shards.shuffle_into_shards(docs.limit(0), 5).count() == 0
     assert len(shards.shuffle_into_shards(docs.limit(2), 5).toPandas()) == 2
+
+
+def test_each_row_is_dealt_once(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    plan = shards.shuffle_into_shards(docs, 5)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the rows and once for the sizes of their ranges.
+    assert plan.count("ArrowEvalPython") == 2
