@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,12 +120,20 @@ def mix_sources(
     quota = quotas.sum(axis=0)
 
     spark = docs.sparkSession
+    passes = quota // np.maximum(whole, 1)
+    # From Arrow, as a list of rows would start more Python workers on each executor to read it.
     plan = spark.createDataFrame(
-        [
-            (n, int(s), float(t), int(b), int(q // max(b, 1)), int(q % max(b, 1)) * block_words, ends.tolist())
-            for n, s, t, q, b, ends in zip(names, sizes, wanted, quota, whole, np.cumsum(quotas, axis=0).T)
-        ],
-        "_source string, source_size bigint, target double, _blocks bigint, _passes bigint, _upto bigint, _ends array<bigint>",
+        pa.table(
+            {
+                "_source": pa.array(names, pa.string()),
+                "source_size": pa.array(sizes, pa.int64()),
+                "target": pa.array(wanted, pa.float64()),
+                "_blocks": pa.array(whole, pa.int64()),
+                "_passes": pa.array(passes, pa.int64()),
+                "_upto": pa.array((quota - passes * whole) * block_words, pa.int64()),
+                "_ends": pa.array(np.cumsum(quotas, axis=0).T.tolist(), pa.list_(pa.int64())),
+            }
+        )
     )
     groups = max(1, sum(r.rows for r in totals) // group_rows)
     grouped = rows.withColumn("_group", F.pmod(F.shiftright("_order", 20), F.lit(groups)))

@@ -2,7 +2,7 @@
 distributed positional inverted index.
 
 :func:`build_index` stores the postings of every token: each stored row is one
-segment, the sorted terms of about a million consecutive corpus words with the
+segment, the sorted terms of about 260,000 consecutive corpus words with the
 positions of each.  A segment is built by one task from the rows it reads and
 is complete in itself, so neither building nor searching shuffles a posting,
 and a frequent term is spread over all segments.
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from sparkeda.llm.words import ALNUM_LOWER, SMALL_SLICE, hashes, slices
 
-SEGMENT_WORDS = 1 << 20
+# A segment is one value of a row (5 MB), which Spark and its Python workers hold several times.
+SEGMENT_WORDS = 1 << 18
 
 _INDEX = "keys array<bigint>, bounds binary, terms binary, firsts binary, positions binary"
 _FOUND = "key bigint, n_words bigint, n_hit bigint, items array<bigint>, near_items array<bigint>"

@@ -11,7 +11,7 @@ shard permutes what it received.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,12 +114,16 @@ def shuffle_into_shards(
             recent[key] = np.random.default_rng([seed, 1, number]).permutation(np.repeat(np.arange(len(line), dtype=np.int32), line))
         return recent[key]
 
-    @F.pandas_udf("int")
-    def shard_of(file: pd.Series, part: pd.Series, place: pd.Series) -> pd.Series:
-        out = np.empty(len(place), dtype=np.int32)
-        for key, rows in place.groupby([file, part]).indices.items():
-            out[rows] = dealt(key)[place.to_numpy()[rows]]
-        return pd.Series(out)
+    # On Arrow columns, as workers that load pandas for it hold nearly twice the memory.
+    @F.arrow_udf("int")
+    def shard_of(file: pa.Array, part: pa.Array, place: pa.Array) -> pa.Array:
+        files, parts, places = file.dictionary_encode(), part.to_numpy(), place.to_numpy()
+        numbers, out = files.indices.to_numpy(), np.empty(len(places), dtype=np.int32)
+        for number, path in enumerate(files.dictionary.to_pylist()):
+            for block in np.unique(parts[numbers == number]).tolist():
+                rows = (numbers == number) & (parts == block)
+                out[rows] = dealt((path, block))[places[rows]]
+        return pa.array(out)
 
     # Else the null check of the join below runs it again, in a second worker for each task.
     shard_of = shard_of.asNondeterministic()

@@ -62,3 +62,9 @@ def test_small_sources_get_their_share(spark):
     found = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
     by = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
     assert (abs(by.taken - by.target) <= 0.15 * by.target).all() and by.target["s0"] == 60
+
+
+def test_plan_of_sources_needs_no_python_workers(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    plan = mixture.mix_sources(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" in plan and "LogicalRDD" not in plan

@@ -55,3 +55,15 @@ def test_odd_rows(spark):
     assert {r.key: sorted(r.near_items) for r in found if r.near_items} == {5: [1, 2]}
     empty = phrases.find_phrases(spark, path, phrases.test_windows(test_set.limit(0))).collect()
     assert len(empty) == len(docs) and not any(r.n_hit for r in empty)
+
+
+def test_segments_stay_small(spark):
+    # 700,000 words made up for the test, in one task.
+    docs = spark.range(0, 700, 1, 1).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 1000), i -> id * 1000 + i)) AS text")
+    path = run_dir(spark, "phrase-test")
+    phrases.build_index(docs, path)
+    sizes = [r[0] for r in spark.read.parquet(path).selectExpr("length(terms) + length(firsts) + length(positions)").collect()]
+    assert sum(sizes) == 20 * 700_000 and max(sizes) < 6 << 20
+    items = spark.createDataFrame([(1, "262144 262145 262146"), (2, "699999 700000"), (3, "1000 1001")], "item_id long, text string")
+    found = phrases.find_phrases(spark, path, phrases.test_windows(items)).where("n_hit > 0").collect()
+    assert sorted((r.key, r.n_hit, r["items"]) for r in found) == [(262, 3, [1]), (699, 2, [2])]

@@ -1,3 +1,6 @@
+import subprocess
+import sys
+
 import numpy as np
 
 from sparkeda.llm import jobs, shards
@@ -48,3 +51,9 @@ def test_each_row_is_dealt_once(spark, data_root):
     plan = shards.shuffle_into_shards(docs, 5)._jdf.queryExecution().optimizedPlan().toString()
     # Once for the rows and once for the sizes of their ranges.
     assert plan.count("ArrowEvalPython") == 2
+
+
+def test_workers_do_without_pandas():
+    # Python workers import this module to deal rows, and keep what it loads.
+    code = "import sys, sparkeda.llm.shards; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], check=False).returncode == 0
